@@ -1,0 +1,30 @@
+"""Small plan helpers shared by the operators."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension table (rows) that is broadcast to every task.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def within_rows(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, checked: bool | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
+
+    Larger inputs are returned unmarked, so the join falls back to a shuffle
+    join (or to AQE's own runtime choice). ``checked`` passes the result of an
+    earlier ``within_rows`` call on the same data.
+    """
+    small = within_rows(df, max_rows) if checked is None else checked
+    return F.broadcast(df) if small else df
+
+
+def dedupe_exact(df: DataFrame) -> DataFrame:
+    """Drop exact repeated rows (a row stored twice by a partly repeated append)."""
+    return df.dropDuplicates()
