@@ -54,16 +54,18 @@ def upsert_partitions(
     stored ones (Spark cannot overwrite a path the same plan reads).
     """
     existing = read_store(spark, store)
-    merged = new_rows
-    if existing is not None:
+    if existing is None:
+        # Nothing stored yet: the new rows (already durable) go straight in.
+        staged = new_rows.repartition(*partition_by)
+    else:
         parts = touched.select(*partition_by).distinct()
         keys = touched.select(*partition_by, *key).distinct()
         in_parts = existing.join(parts, list(partition_by), "left_semi")
         kept = in_parts.join(keys, _null_safe_on(in_parts, keys, [*partition_by, *key]), "left_anti")
         merged = kept.unionByName(new_rows.select(*existing.columns))
-    # One task per storage partition, so each touched partition gets one file.
-    merged.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(scratch)
-    staged = spark.read.parquet(scratch)
+        # One task per storage partition, so each touched partition gets one file.
+        merged.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(scratch)
+        staged = spark.read.parquet(scratch)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
