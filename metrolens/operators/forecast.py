@@ -66,7 +66,7 @@ def recursive_forecast(
     state: DataFrame,
     predict: Predictor = state_mean_predictor,
     horizon: int = 30,
-    checkpoint_every: int = 5,
+    checkpoint_every: int = 10,
 ) -> DataFrame:
     """Forecast ``horizon`` days after each series' own last date.
 
@@ -97,7 +97,10 @@ def recursive_forecast(
         )
         if day % checkpoint_every == 0 and day < horizon:
             cur = cur.checkpoint(eager=True)
-    rows = cur.select(*SERIES, F.explode("_out").alias("s"))
+    # ``_out`` always holds ``horizon`` steps. explode_outer gives the same rows
+    # as explode without the inferred non-empty filter, which the optimizer
+    # would push below every step with each step's expression inlined.
+    rows = cur.select(*SERIES, F.explode_outer("_out").alias("s"))
     return rows.select(
         "PU_borough",
         "PU_zone",
