@@ -16,8 +16,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+# Most touched partitions named in a literal pruning filter; beyond it the
+# semi-join alone selects them.
+PRUNE_LIST_LIMIT = 10_000
+
 
 def read_store(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored dataset at ``path``, or None when nothing was stored yet."""
@@ -61,6 +66,13 @@ def upsert_partitions(
         parts = touched.select(*partition_by).distinct()
         keys = touched.select(*partition_by, *key).distinct()
         in_parts = existing.join(parts, list(partition_by), "left_semi")
+        if len(partition_by) == 1:
+            # A literal filter on the partition column prunes the scan to the
+            # touched partitions for sure; the list is as long as the number of
+            # dates or buckets a batch touched, not its rows.
+            values = [r[0] for r in parts.limit(PRUNE_LIST_LIMIT + 1).collect()]
+            if len(values) <= PRUNE_LIST_LIMIT:
+                in_parts = in_parts.filter(F.col(partition_by[0]).isin(values))
         kept = in_parts.join(keys, _null_safe_on(in_parts, keys, [*partition_by, *key]), "left_anti")
         merged = kept.unionByName(new_rows.select(*existing.columns))
         # One task per storage partition, so each touched partition gets one file.

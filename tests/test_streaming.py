@@ -131,3 +131,30 @@ def test_late_pose_changes_an_earlier_outcome(spark):
     merge(box_stream.arrivals(no_boxes, far_pose, 2), 1)
     assert [r.outcome for r in box_stream.read_classified(spark, store).collect()] == ["low_iou"]
     assert box_stream.read_kept(spark, store).count() == 0
+
+
+def test_upsert_replaces_and_inserts_keys_in_touched_partitions_only(spark):
+    import datetime as dt
+
+    from metrolens.streaming.store import upsert_partitions
+
+    work = tempfile.mkdtemp(prefix="upsert-")
+    rows = [(dt.date(2024, 1, 1) + dt.timedelta(days=i % 5), i, None if i == 3 else f"z{i}", float(i)) for i in range(20)]
+    first = spark.createDataFrame(rows, "d date, k int, zone string, v double")
+    first.write.parquet(f"{work}/first")
+    first = spark.read.parquet(f"{work}/first")
+    upsert_partitions(spark, f"{work}/store", first, first.select("d", "k", "zone"), ["k", "zone"], ["d"], f"{work}/scratch")
+
+    # Key 3 has a null zone: it must match null-safely and be replaced, not duplicated.
+    change = spark.createDataFrame(
+        [(dt.date(2024, 1, 4), 3, None, 30.0), (dt.date(2024, 1, 4), 99, "new", 1.0)], "d date, k int, zone string, v double"
+    )
+    change.write.parquet(f"{work}/change")
+    change = spark.read.parquet(f"{work}/change")
+    upsert_partitions(spark, f"{work}/store", change, change.select("d", "k", "zone"), ["k", "zone"], ["d"], f"{work}/scratch")
+
+    stored = {(r.k, r.zone): r.v for r in spark.read.parquet(f"{work}/store").collect()}
+    assert len(stored) == 21
+    assert spark.read.parquet(f"{work}/store").count() == 21
+    assert stored[(3, None)] == 30.0 and stored[(99, "new")] == 1.0
+    assert all(stored[(i, f"z{i}")] == float(i) for i in range(20) if i != 3)
