@@ -10,46 +10,32 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder of the session, or None when it is unset."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        return value.rstrip("/")
-    try:
-        value = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        value = None
-    return value.rstrip("/") if value else None
 
+def shared_root(spark: SparkSession) -> str:
+    """The shared folder the session names in ``spark.checkpoint.dir``.
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint`` has a shared folder to write to.
-
-    The folder comes from ``spark.checkpoint.dir``. When the session has none,
-    a ``checkpoints`` folder under the session's warehouse directory is used,
-    which on a cluster is shared storage as well.
+    Raises ``ValueError`` when the setting is missing: a folder picked here
+    could be local to one machine, and other executors would not see its files.
     """
-    root = checkpoint_root(spark)
-    if root is None:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        root = f"{warehouse}/metrolens-checkpoints"
+    value = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not value:
+        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that the driver and all executors share")
+    return value.rstrip("/")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint`` writes to the shared folder."""
+    root = shared_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
-    else:
-        try:
-            if not spark.sparkContext.getCheckpointDir():
-                spark.sparkContext.setCheckpointDir(root)
-        except Exception:
-            pass
     return root
 
 
 def work_root(spark: SparkSession) -> str:
     """Shared folder under which jobs store their tables and models."""
-    root = checkpoint_root(spark)
-    if root is None:
-        root = ensure_checkpoint_dir(spark)
-    return f"{root}/metrolens-store"
+    return f"{shared_root(spark)}/metrolens-store"
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
