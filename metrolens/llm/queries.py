@@ -99,9 +99,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the text they decode to."""
-    path = _tokenizer(WORD_TOKENIZER)
-    encoded = bpe.encode(_table(spark, data_dir, "documents").select("doc_id", "text"), path).drop("text")
-    return bpe.decode(encoded, path).select(
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = bpe.encode(docs, _tokenizer(WORD_TOKENIZER), decoded=True)
+    return encoded.select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 
