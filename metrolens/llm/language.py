@@ -19,6 +19,9 @@ TRAINING_TEXT_CHARS = 20_000
 COMPRESSION_LEVEL = 6
 #: Smallest lead of the best language over the next, as a share of the next one's size.
 MIN_MARGIN = 0.002
+#: Added to every text. A block that packing hardly shrinks is stored as it is, which would make all
+#: languages equal for short texts; this run of spaces always packs, at the same cost for each.
+FILLER = b" " * 200
 
 NOT_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
 LETTER = regex.compile(r"\p{L}")
@@ -41,12 +44,13 @@ def learn_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: st
         F.col("lang").isNotNull() & (F.length("text") <= TRAINING_TEXT_CHARS)
     )
     texts = texts.withColumn("hash", F.xxhash64("text"))
+    # At most TRAINING_TEXTS rows a language: small enough to send to every task.
     first = Window.partitionBy("lang").orderBy("hash")
     picked = (
         texts.select("lang", "hash").distinct().withColumn("n", F.row_number().over(first)).where(F.col("n") <= TRAINING_TEXTS).drop("n")
     )
     content: dict[str, bytes] = {}
-    for row in texts.join(picked, ["lang", "hash"]).dropDuplicates(["lang", "hash"]).orderBy("lang", "hash").toLocalIterator():
+    for row in texts.join(F.broadcast(picked), ["lang", "hash"]).dropDuplicates(["lang", "hash"]).orderBy("lang", "hash").toLocalIterator():
         known = content.get(row["lang"], b"")
         if len(known) < DICTIONARY_BYTES:
             content[row["lang"]] = known + letters_only(row["text"]) + b" "
@@ -90,7 +94,7 @@ def identify_language(
 def _closest(letters: bytes, compressors: list, min_margin: float) -> tuple[str, float, bool]:
     if not letters or not compressors:
         return UNDETERMINED, 0.0, False
-    sizes = sorted((len(c.compress(letters)), lang) for lang, c in compressors)
+    sizes = sorted((len(c.compress(letters + FILLER)), lang) for lang, c in compressors)
     if len(sizes) == 1:
         return sizes[0][1], 1.0, True
     score = 1 - sizes[0][0] / sizes[1][0]
