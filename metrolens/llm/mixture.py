@@ -12,8 +12,8 @@ WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
 SHUFFLE_SEED = 11
 #: Documents of a source that are put in order by one task, on average.
-SLICE_DOCS = 50_000
-SLICE_SLOTS = 1 << 16
+SLICE_DOCS = 2_000
+SLICE_SLOTS = 1 << 12
 #: Points lie on a circle of 2**31 steps; successive ones are a golden section of it apart.
 CIRCLE_BITS = 31
 GOLDEN_STEP = 1327217885
