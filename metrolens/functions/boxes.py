@@ -31,11 +31,6 @@ def box_iou(a: tuple[Column, Column, Column, Column], b: tuple[Column, Column, C
     )
 
 
-def box_cols(prefix: str = "") -> tuple[Column, Column, Column, Column]:
-    """The four corner columns ``<prefix>x1 .. <prefix>y2``."""
-    return tuple(F.col(f"{prefix}{n}") for n in ("x1", "y1", "x2", "y2"))
-
-
 def truncate_int(c: Column) -> Column:
     """Truncate toward zero to an integer (-3.7 becomes -3)."""
     return F.when(c.isNotNull(), F.when(c < 0, F.ceil(c)).otherwise(F.floor(c))).cast("int")

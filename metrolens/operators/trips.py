@@ -9,22 +9,25 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metrolens.functions.calendar import add_calendar
 from metrolens.functions.numeric import add_cyclic_hour
-from metrolens.operators.common import bounded_broadcast, within_rows
 from metrolens.sources.schemas import TRIP_REQUIRED
-from metrolens.sources.tables import require_columns
+from metrolens.sources.tables import ROW_POSITION, require_columns
 
 
 def sample_trips(trips: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Bernoulli sample: every row, each copy of a repeated row included, kept with probability ``fraction``.
 
-    Counts are not scaled back. The same seed over the same files gives the same rows.
+    Counts are not scaled back. Rows are drawn by a hash of the seed and their
+    ``ROW_POSITION``, which is dropped: the same seed over the same files gives
+    the same rows however the files are split into tasks.
     """
-    return trips.sample(withReplacement=False, fraction=fraction, seed=seed)
+    require_columns(trips, [ROW_POSITION])
+    drawn = F.pmod(F.xxhash64(F.lit(seed), ROW_POSITION), F.lit(1 << 31)) < fraction * (1 << 31)
+    return trips.where(drawn).drop(ROW_POSITION)
 
 
 def drop_reversed_trips(trips: DataFrame) -> DataFrame:
@@ -75,21 +78,15 @@ def clean_trips(trips: DataFrame, bounds: TripBounds = TripBounds()) -> DataFram
 def enrich_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Add ``PU_`` and ``DO_`` borough, zone and service zone by location id.
 
-    Two left joins to the lookup; unknown ids give nulls. The lookup is
-    broadcast when its size is within the bound, else joined by shuffle.
+    Two left joins to the lookup; unknown ids give nulls.
     """
-    lookup = zones.select("LocationID", "Borough", "Zone", "service_zone")
-    small = within_rows(lookup)
 
     def side(prefix: str) -> DataFrame:
-        return bounded_broadcast(
-            lookup.select(
-                F.col("LocationID").alias(f"_{prefix}_id"),
-                F.col("Borough").alias(f"{prefix}_borough"),
-                F.col("Zone").alias(f"{prefix}_zone"),
-                F.col("service_zone").alias(f"{prefix}_service_zone"),
-            ),
-            checked=small,
+        return zones.select(
+            F.col("LocationID").alias(f"_{prefix}_id"),
+            F.col("Borough").alias(f"{prefix}_borough"),
+            F.col("Zone").alias(f"{prefix}_zone"),
+            F.col("service_zone").alias(f"{prefix}_service_zone"),
         )
 
     pu, do = side("PU"), side("DO")
@@ -110,16 +107,23 @@ def add_airport_flags(df: DataFrame) -> DataFrame:
 def add_location_hour_stats(df: DataFrame) -> DataFrame:
     """Per (PULocationID, pickup_date, pickup_hour): pickups and mean speed and duration on every trip.
 
-    One unordered window serves all three columns, so the trips shuffle once.
+    The figures are aggregated per task first and joined back, so a busy
+    zone's trips never meet in one task. Trips without a location id are a
+    group of their own.
     """
-    w = Window.partitionBy("PULocationID", "pickup_date", "pickup_hour")
-    return df.withColumns(
-        {
-            "loc_hourly_pickups": F.count(F.lit(1)).over(w),
-            "loc_avg_speed_hour": F.avg("trip_speed_mph").over(w),
-            "loc_avg_duration_hour": F.avg("trip_duration_min").over(w),
-        }
+    stats = df.groupBy(
+        F.col("PULocationID").alias("_zone"), F.col("pickup_date").alias("_date"), F.col("pickup_hour").alias("_hour")
+    ).agg(
+        F.count(F.lit(1)).alias("loc_hourly_pickups"),
+        F.avg("trip_speed_mph").alias("loc_avg_speed_hour"),
+        F.avg("trip_duration_min").alias("loc_avg_duration_hour"),
+    )
+    same = (
+        F.col("PULocationID").eqNullSafe(F.col("_zone"))
+        & (F.col("pickup_date") == F.col("_date"))
+        & (F.col("pickup_hour") == F.col("_hour"))
     )
+    return df.join(stats, same, "left").drop("_zone", "_date", "_hour")
 
 
 FEATURE_COLUMNS = [
@@ -148,6 +152,13 @@ FEATURE_COLUMNS = [
 ]
 
 
+def describe_trips(trips: DataFrame, zones: DataFrame, bounds: TripBounds = TripBounds()) -> DataFrame:
+    """Clean trips with zone names, calendar and airport flags: all that the marts need."""
+    trips = require_columns(trips, TRIP_REQUIRED)
+    df = clean_trips(add_trip_metrics(drop_reversed_trips(trips)), bounds)
+    return add_airport_flags(add_calendar(enrich_zones(df, zones)))
+
+
 def build_trip_features(
     trips: DataFrame,
     zones: DataFrame,
@@ -155,13 +166,13 @@ def build_trip_features(
     seed: int = 42,
     bounds: TripBounds = TripBounds(),
 ) -> DataFrame:
-    """Clean and enrich raw trips: one row per kept trip, raw columns first, then the derived ones."""
-    trips = require_columns(trips, TRIP_REQUIRED)
-    raw_cols = [c for c in trips.columns if c not in FEATURE_COLUMNS]
+    """Clean and enrich raw trips: one row per kept trip, raw columns first, then the derived ones.
+
+    Sampling needs trips read with their positions.
+    """
     if sample_fraction is not None:
         trips = sample_trips(trips, sample_fraction, seed)
-    df = clean_trips(add_trip_metrics(drop_reversed_trips(trips)), bounds)
-    df = enrich_zones(df, zones)
-    df = add_airport_flags(add_calendar(df))
-    df = add_cyclic_hour(add_location_hour_stats(df))
+    trips = require_columns(trips, TRIP_REQUIRED)
+    raw_cols = [c for c in trips.columns if c not in FEATURE_COLUMNS]
+    df = add_cyclic_hour(add_location_hour_stats(describe_trips(trips, zones, bounds)))
     return df.select(*raw_cols, *FEATURE_COLUMNS)

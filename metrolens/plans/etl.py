@@ -14,15 +14,14 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from metrolens.operators import marts, trips as trip_ops
 from metrolens.session import work_root
 from metrolens.sources import tables
 
 
-def load_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.read_trips(spark, tables.table_path(data_dir, "trips"))
+def load_trips(spark: SparkSession, data_dir: str, positions: bool = False) -> DataFrame:
+    return tables.read_trips(spark, tables.table_path(data_dir, "trips"), positions)
 
 
 def load_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +35,7 @@ def trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly zone-level fact mart over all clean trips."""
-    return marts.build_hourly_fact(trip_features(spark, data_dir))
+    return marts.build_hourly_fact(trip_ops.describe_trips(load_trips(spark, data_dir), load_zones(spark, data_dir)))
 
 
 def training_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +45,7 @@ def training_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_trips(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Bernoulli sample of the raw trips, as the debug run takes before cleaning."""
-    return trip_ops.sample_trips(load_trips(spark, data_dir), fraction, seed)
+    return trip_ops.sample_trips(load_trips(spark, data_dir, positions=True), fraction, seed)
 
 
 def store_folder(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -55,6 +54,32 @@ def store_folder(spark: SparkSession, job: str, data_dir: str) -> str:
     return f"{work_root(spark)}/{job}/{digest}"
 
 
+def write_features(features: DataFrame, path: str) -> DataFrame:
+    """Replace the stored features, a folder per pickup date, and read them back.
+
+    Rows of a date are brought together first, in as many tasks as their size
+    asks for, so that a date has few files.
+    """
+    tables.write_parquet(features.hint("rebalance", "pickup_date"), path, partition_by=["pickup_date"])
+    stored = features.sparkSession.read.schema(features.schema).parquet(path)
+    return stored.select(*features.columns)
+
+
+def refresh_trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the features dataset from all trip files; returns what was stored."""
+    return write_features(trip_features(spark, data_dir), f"{store_folder(spark, 'features', data_dir)}/features")
+
+
+def refresh_hourly_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the hourly fact mart from all trip files; returns what was stored."""
+    return tables.store(hourly_fact(spark, data_dir), f"{store_folder(spark, 'fact', data_dir)}/fact_trips_agg")
+
+
+def refresh_training_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the training mart from all trip files; returns what was stored."""
+    return tables.store(training_mart(spark, data_dir), f"{store_folder(spark, 'training', data_dir)}/ml_trips_hourly")
+
+
 def run_daily_etl(spark: SparkSession, trips: DataFrame, zones: DataFrame, store: str) -> DataFrame:
     """Rebuild and store features, fact and training mart in order.
 
@@ -66,12 +91,8 @@ def run_daily_etl(spark: SparkSession, trips: DataFrame, zones: DataFrame, store
     features = trip_ops.build_trip_features(trips, zones)
     paths = {name: f"{store}/{name}" for name in ("features", "fact_trips_agg", "ml_trips_hourly")}
 
-    tables.write_parquet(features, paths["features"], partition_by=["pickup_date"])
-    stored_features = spark.read.parquet(paths["features"]).withColumn(
-        "pickup_date", F.col("pickup_date").cast("date")
-    )
-    tables.write_parquet(marts.build_hourly_fact(stored_features), paths["fact_trips_agg"])
-    stored_fact = spark.read.parquet(paths["fact_trips_agg"])
+    stored_features = write_features(features, paths["features"])
+    stored_fact = tables.store(marts.build_hourly_fact(stored_features), paths["fact_trips_agg"])
     tables.write_parquet(marts.build_training_mart(stored_fact), paths["ml_trips_hourly"])
 
     counts = [(name, spark.read.parquet(path).count()) for name, path in paths.items()]

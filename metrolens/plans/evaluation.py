@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metrolens.operators import evaluation as ev
 from metrolens.operators.analytics import slice_series
-from metrolens.plans.etl import HOURLY_FACT_SQL, TRAINING_MART_SQL, hourly_fact, training_mart
+from metrolens.plans.etl import HOURLY_FACT_SQL, TRAINING_MART_SQL, hourly_fact, store_folder, training_mart
 from metrolens.sources import schemas, tables
 
 QUALITY_SLICE = {"borough": "Northbank", "zone": None, "hour": 18, "start": "2024-04-01", "end": "2024-06-30", "run": None}
@@ -99,6 +99,14 @@ def evaluate_latest_run(spark: SparkSession, forecasts: DataFrame, actuals: Data
     }
 
 
+def refresh_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evaluate the latest stored forecast run; returns the pairs as stored."""
+    store = store_folder(spark, "forecast-errors", data_dir)
+    actuals = tables.store(hourly_fact(spark, data_dir), f"{store}/fact_trips_agg")
+    report = evaluate_latest_run(spark, load_forecasts(spark, data_dir), actuals, store)
+    return spark.read.parquet(report["path"])
+
+
 def _with_pairs(body: str, latest_only: bool = True) -> str:
     runs = "WHERE prediction_run_ts = (SELECT max(prediction_run_ts) FROM trip_forecasts)" if latest_only else ""
     return (

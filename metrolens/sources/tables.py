@@ -8,7 +8,10 @@ columns the job does not know about pass through.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,9 +55,12 @@ def conform(
     """Check ``required`` columns (all declared ones by default) and cast declared columns.
 
     Declared columns come first in declared order, other columns follow
-    unchanged. Optional declared columns that are absent are added as nulls.
+    unchanged. Optional declared columns may be spelled in any case; those that
+    are absent are added as nulls.
     """
     df = require_columns(df, list(required if required is not None else columns), aliases)
+    present = {c.lower() for c in df.columns}
+    df = require_columns(df, [name for name in columns if name.lower() in present])
     declared = []
     for name, dtype in columns.items():
         if name in df.columns:
@@ -75,9 +81,48 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_trips(spark: SparkSession, path: str) -> DataFrame:
-    """Raw trips with the declared types; fails listing any missing required column."""
-    return conform(read_parquet(spark, path), schemas.TRIP_COLUMNS, schemas.TRIP_REQUIRED)
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet dataset is at ``path``; any fault other than a missing one is raised."""
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+
+
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and read it back, so that later steps don't compute it again."""
+    write_parquet(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
+ROW_POSITION = "_row_position"
+
+
+def read_trips(spark: SparkSession, path: str, positions: bool = False) -> DataFrame:
+    """Raw trips of all files under ``path`` with the declared types.
+
+    Monthly files may differ in column types, column case and extra columns:
+    files of one layout are read together, each layout is conformed on its own,
+    and the results are joined by column name. Fails listing any missing
+    required column. With ``positions``, ``ROW_POSITION`` tells rows apart by
+    file and place in it.
+    """
+    whole = read_parquet(spark, path)
+    files = whole.inputFiles()
+    layouts: dict[str, list[str]] = {}
+    if len(files) > 1:
+        with ThreadPoolExecutor(max_workers=16) as pool:
+            for file, layout in zip(files, pool.map(lambda f: read_parquet(spark, f).schema.simpleString(), files)):
+                layouts.setdefault(layout, []).append(file)
+    parts = [whole] if len(layouts) < 2 else [spark.read.parquet(*layouts[layout]) for layout in sorted(layouts)]
+    if positions:
+        place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+        parts = [part.select("*", place.alias(ROW_POSITION)) for part in parts]
+    conformed = [conform(part, schemas.TRIP_COLUMNS, schemas.TRIP_REQUIRED) for part in parts]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), conformed)
 
 
 ZONE_ALIASES = {"LocationID": ("locationid", "location_id")}
@@ -138,7 +183,7 @@ def read_geojson_shapes(spark: SparkSession, path: str, id_property: str = "Loca
         ),
     )
     return raw.select(
-        F.xxhash64(F.to_json(F.col("properties")), geom["coordinates"]).cast("int").alias("shape_id"),
+        F.pmod(F.xxhash64(F.to_json(F.col("properties")), geom["coordinates"]), F.lit(2**31 - 1)).cast("int").alias("shape_id"),
         F.col("properties")[id_property].cast("int").alias("LocationID"),
         vertices.alias("geometry"),
     )

@@ -25,3 +25,50 @@ def test_fact_counts_sum_to_features(spark, sf001):
     feats = etl.trip_features(spark, sf001).count()
     total = etl.hourly_fact(spark, sf001).agg(F.sum("trips_count")).first()[0]
     assert total == feats
+
+
+def test_monthly_files_of_differing_layouts_read_together(spark, sf0001, tmp_path):
+    """Two monthly files made for the test: other types, another spelling and an extra column."""
+    from pyspark.sql import functions as F
+
+    trips = spark.read.parquet(f"{sf0001}/trips.parquet")
+    first = trips.where("source_month = '2024-01'")
+    second = (
+        trips.where("source_month = '2024-02'")
+        .withColumn("passenger_count", F.col("passenger_count").cast("bigint"))
+        .withColumnRenamed("Airport_fee", "airport_fee")
+        .withColumn("night_fee", F.col("extra"))
+    )
+    first.coalesce(1).write.parquet(f"{tmp_path}/trips.parquet/2024-01")
+    second.coalesce(1).write.parquet(f"{tmp_path}/trips.parquet/2024-02")
+    read = etl.tables.read_trips(spark, f"{tmp_path}/trips.parquet/*")
+    assert read.count() == first.count() + second.count()
+    assert read.where("night_fee is not null").count() == second.count()
+    assert dict(read.dtypes)["passenger_count"] == "double" and read.columns.count("Airport_fee") == 1
+    assert read.agg(F.sum("Airport_fee")).first()[0] == pytest.approx(
+        trips.where("source_month in ('2024-01', '2024-02')").agg(F.sum("Airport_fee")).first()[0]
+    )
+
+
+def test_sample_is_the_same_however_files_are_split(spark, sf001):
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        picked = []
+        for size in ("128m", "200k"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            picked.append(sorted(map(str, etl.sample_trips(spark, sf001).collect())))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    total = etl.load_trips(spark, sf001).count()
+    assert picked[0] == picked[1]
+    assert abs(len(picked[0]) - total / 10) < 5 * (total * 0.09) ** 0.5
+
+
+def test_refreshed_datasets_equal_the_daily_run(spark, sf0001):
+    stored = {
+        "features": etl.refresh_trip_features(spark, sf0001),
+        "fact_trips_agg": etl.refresh_hourly_fact(spark, sf0001),
+        "ml_trips_hourly": etl.refresh_training_mart(spark, sf0001),
+    }
+    assert_same_rows(stored["features"], duck_for(sf0001).sql(etl.TRIP_FEATURES_SQL))
+    assert {r["dataset"]: r["rows"] for r in etl.daily_etl_run(spark, sf0001).collect()} == {n: df.count() for n, df in stored.items()}
