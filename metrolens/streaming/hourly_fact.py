@@ -10,9 +10,8 @@ span still updates its own group, and the state is bounded by the number of
 groups (dates x hours x zones), not by the number of trips.
 
 In update mode every batch emits the full new value of each group it
-changed; ``foreachBatch`` writes those rows to a change log and upserts them
-into the stored mart, which is partitioned by ``pickup_date`` so only the
-touched dates are rewritten.
+changed; ``foreachBatch`` adds those rows to the store, where the newest value
+of a group counts.
 """
 
 from __future__ import annotations
@@ -21,13 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from metrolens.functions.calendar import add_calendar
 from metrolens.operators import marts
 from metrolens.operators import trips as trip_ops
 from metrolens.sources import schemas
 from metrolens.sources.tables import conform
 from metrolens.streaming.files import file_stream
-from metrolens.streaming.store import read_store, upsert_partitions
+from metrolens.streaming.store import add_batch, read_store
 
 GROUP_COLUMNS = ["pickup_date", "pickup_hour", "pickup_dow", "PU_borough", "PU_zone", "is_weekend"]
 
@@ -40,9 +38,7 @@ def hourly_fact_updates(trips: DataFrame, zones: DataFrame) -> DataFrame:
     stage before the stateful aggregation.
     """
     trips = conform(trips, schemas.TRIP_COLUMNS, schemas.TRIP_REQUIRED)
-    df = trip_ops.clean_trips(trip_ops.add_trip_metrics(trip_ops.drop_reversed_trips(trips)))
-    df = trip_ops.add_airport_flags(add_calendar(trip_ops.enrich_zones(df, zones)))
-    return df.groupBy(*GROUP_COLUMNS).agg(*marts.fact_measures()).select(*marts.FACT_COLUMNS)
+    return trip_ops.describe_trips(trips, zones).groupBy(*GROUP_COLUMNS).agg(*marts.fact_measures()).select(*marts.FACT_COLUMNS)
 
 
 def mart_path(store: str) -> str:
@@ -51,7 +47,7 @@ def mart_path(store: str) -> str:
 
 def read_mart(spark: SparkSession, store: str) -> DataFrame:
     """The stored mart in the columns and types of the batch fact mart (empty before the first batch)."""
-    stored = read_store(spark, mart_path(store))
+    stored = read_store(spark, mart_path(store), marts.FACT_KEY)
     if stored is None:
         schema = ", ".join(f"{name} {dtype}" for name, dtype in FACT_TYPES.items())
         return spark.createDataFrame([], schema)
@@ -77,24 +73,10 @@ FACT_TYPES = {
 
 
 def merge_changed_groups(store: str):
-    """The ``foreachBatch`` function: log the batch's changed groups, then upsert them."""
+    """The ``foreachBatch`` function: store the full new value of the batch's changed groups."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changes = f"{store}/_changes/batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(changes)
-        changed = spark.read.parquet(changes)
-        if changed.isEmpty():
-            return
-        upsert_partitions(
-            spark,
-            mart_path(store),
-            changed,
-            changed.select(*marts.FACT_KEY),
-            key=[k for k in marts.FACT_KEY if k != "pickup_date"],
-            partition_by=["pickup_date"],
-            scratch=f"{store}/_merging",
-        )
+        add_batch(batch, mart_path(store), batch_id)
 
     return merge
 
@@ -112,7 +94,7 @@ def start_hourly_fact_stream(
 ) -> StreamingQuery:
     """Start the stream over the trip files at ``source``; returns the running query.
 
-    ``store`` receives the mart (``fact_trips_agg``) and its change log;
+    ``store`` receives the mart (``fact_trips_agg``);
     ``checkpoint`` (default ``<store>/_checkpoint``) keeps offsets and the
     aggregation state. With ``available_now`` the query reads every file
     present and stops; otherwise it polls every ``processing_time``.

@@ -11,8 +11,8 @@ batch job works within one frame, so each micro-batch:
    frames only (the bucket column prunes the scan);
 3. reruns the batch chain (threshold, suppression, person boxes, pose
    check) on those frames;
-4. replaces the stored results of the touched frames, rewriting only their
-   buckets.
+4. adds the new results of the touched frames to the store, where the newest
+   ones of a frame count.
 
 The result store keeps every classified person box with its outcome;
 ``read_kept`` returns the kept ones, the same rows as the batch
@@ -32,7 +32,7 @@ from metrolens.operators import detections as det
 from metrolens.sources import schemas
 from metrolens.sources.tables import conform
 from metrolens.streaming.files import file_stream
-from metrolens.streaming.store import read_store, upsert_partitions
+from metrolens.streaming.store import add_batch, read_store
 
 KEYPOINTS = T.ArrayType(
     T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType()), T.StructField("conf", T.DoubleType())])
@@ -96,7 +96,7 @@ def received_path(store: str) -> str:
 
 
 def revalidate_touched_frames(store: str, params: DetectionParams, buckets: int):
-    """The ``foreachBatch`` function: land the batch, rerun its frames, upsert their results."""
+    """The ``foreachBatch`` function: land the batch, rerun its frames, store their results."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -113,16 +113,9 @@ def revalidate_touched_frames(store: str, params: DetectionParams, buckets: int)
         if touched.isEmpty():
             return
         rows = landed.join(touched, [BUCKET, *det.FRAME_KEY], "left_semi")
-        classified = classify_frames(rows, params).withColumn(BUCKET, video_bucket(buckets))
-        upsert_partitions(
-            spark,
-            results_path(store),
-            classified,
-            touched,
-            key=det.FRAME_KEY,
-            partition_by=[BUCKET],
-            scratch=f"{store}/_merging",
-        )
+        classified = classify_frames(rows, params)
+        # A frame left without boxes gets a row without an outcome, which replaces its earlier ones.
+        add_batch(touched.select(*det.FRAME_KEY).join(classified, det.FRAME_KEY, "left"), results_path(store), batch_id)
 
     return merge
 
@@ -165,11 +158,11 @@ def start_person_boxes_stream(
 
 def read_classified(spark: SparkSession, store: str) -> DataFrame:
     """Every stored person box with its outcome (kept and dropped)."""
-    stored = read_store(spark, results_path(store))
+    stored = read_store(spark, results_path(store), det.FRAME_KEY)
     cols = "video_id bigint, frame_idx bigint, box_idx int, x1 int, y1 int, x2 int, y2 int, conf double, outcome string"
     if stored is None:
         return spark.createDataFrame([], cols)
-    return stored.select(*[F.col(c.split()[0]).cast(c.split()[1]) for c in cols.split(", ")])
+    return stored.where("outcome is not null").select(*[F.col(c.split()[0]).cast(c.split()[1]) for c in cols.split(", ")])
 
 
 def read_kept(spark: SparkSession, store: str) -> DataFrame:

@@ -1,86 +1,63 @@
-"""Partitioned Parquet stores that streaming jobs upsert into.
+"""Keyed Parquet stores that streaming jobs keep current.
 
-Without a table format that merges rows in place, an upsert rewrites the
-partitions that hold changed keys: the partition's other rows are kept, the
-changed keys' rows are replaced. Only touched partitions are rewritten, via
-dynamic partition overwrite, so the cost of a micro-batch follows the size of
-what it touched, not of the whole store.
+A store is a log: every micro-batch adds the full new rows of the keys it
+changed, in a folder named by its batch id, and the newest batch of a key
+holds its present rows. Nothing stored is ever changed in place, so a job can
+be stopped at any point: the micro-batch at work runs again under the same id
+and writes its own folder anew.
 
-Replacing a key's rows by its full new value (never adding to the old value)
-makes every upsert idempotent: a micro-batch replayed after a restart writes
-the same rows again instead of counting them twice.
+``compact`` writes the present rows to a new folder and notes it last; readers
+then start from there and read later batches only.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-# Most touched partitions named in a literal pruning filter; beyond it the
-# semi-join alone selects them.
-PRUNE_LIST_LIMIT = 10_000
+from metrolens.sources.tables import exists
 
+BATCH = "batch_id"
 
-def read_store(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored dataset at ``path``, or None when nothing was stored yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+
+def add_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Store the new rows of every key that a micro-batch changed."""
+    rows.write.mode("overwrite").parquet(f"{path}/batches/{BATCH}={batch_id}")
+
+
+def _newest(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame | None:
+    """Present rows of every key with the batch they come from, or None when nothing was stored."""
+    if not exists(spark, f"{path}/batches"):
         return None
+    rows = spark.read.parquet(f"{path}/batches").withColumn(BATCH, F.col(BATCH).cast("long"))
+    if exists(spark, f"{path}/compacted"):
+        last = spark.read.parquet(f"{path}/compacted").agg(F.max_by(F.struct("upto", "folder"), "upto")).first()[0]
+        rows = spark.read.parquet(f"{path}/{last['folder']}").unionByName(rows.where(F.col(BATCH) > last["upto"]))
+    newest = F.max(BATCH).over(Window.partitionBy(*key))
+    return rows.withColumn("_newest", newest).where(F.col(BATCH) == F.col("_newest")).drop("_newest")
+
+
+def read_store(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame | None:
+    """Present rows of every key, or None when nothing was stored yet; a null in a key is a value like any other."""
+    rows = _newest(spark, path, key)
+    return None if rows is None else rows.drop(BATCH)
+
 
+def compact(spark: SparkSession, path: str, key: Sequence[str]) -> None:
+    """Gather the present rows in one new folder, from which readers start.
 
-def _null_safe_on(left: DataFrame, right: DataFrame, key: Sequence[str]):
-    cond = None
-    for k in key:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def upsert_partitions(
-    spark: SparkSession,
-    store: str,
-    new_rows: DataFrame,
-    touched: DataFrame,
-    key: Sequence[str],
-    partition_by: Sequence[str],
-    scratch: str,
-) -> None:
-    """Replace every row of the keys in ``touched`` by ``new_rows``.
-
-    ``touched`` holds ``partition_by`` and ``key`` columns of the keys whose
-    rows change; a touched key may have no new rows (its old rows go away).
-    Keys compare null-safely, so a null zone name is a key like any other.
-    Both inputs must be read from storage, not computed from ``store``, since
-    the merged partitions are staged in ``scratch`` before they replace the
-    stored ones (Spark cannot overwrite a path the same plan reads).
+    Run it between micro-batches. Folders of earlier batches are no longer read
+    afterwards and may be removed by whoever runs the store.
     """
-    existing = read_store(spark, store)
-    if existing is None:
-        # Nothing stored yet: the new rows (already durable) go straight in.
-        staged = new_rows.repartition(*partition_by)
-    else:
-        parts = touched.select(*partition_by).distinct()
-        keys = touched.select(*partition_by, *key).distinct()
-        in_parts = existing.join(parts, list(partition_by), "left_semi")
-        if len(partition_by) == 1:
-            # A literal filter on the partition column prunes the scan to the
-            # touched partitions for sure; the list is as long as the number of
-            # dates or buckets a batch touched, not its rows.
-            values = [r[0] for r in parts.limit(PRUNE_LIST_LIMIT + 1).collect()]
-            if len(values) <= PRUNE_LIST_LIMIT:
-                in_parts = in_parts.filter(F.col(partition_by[0]).isin(values))
-        kept = in_parts.join(keys, _null_safe_on(in_parts, keys, [*partition_by, *key]), "left_anti")
-        merged = kept.unionByName(new_rows.select(*existing.columns))
-        # One task per storage partition, so each touched partition gets one file.
-        merged.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(scratch)
-        staged = spark.read.parquet(scratch)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(store)
-    )
+    rows = _newest(spark, path, key)
+    if rows is None:
+        return
+    folder = f"compact-{uuid.uuid4().hex}"
+    rows.write.parquet(f"{path}/{folder}")
+    upto = spark.read.parquet(f"{path}/{folder}").agg(F.max(BATCH)).first()[0]
+    if upto is not None:
+        noted = spark.createDataFrame([(upto, folder)], "upto long, folder string")
+        noted.coalesce(1).write.mode("append").parquet(f"{path}/compacted")

@@ -15,6 +15,7 @@ from metrolens.operators import detections as det
 from metrolens.plans import detection, etl, streams
 from metrolens.streaming import hourly_fact as fact_stream
 from metrolens.streaming import person_boxes as box_stream
+from metrolens.streaming.store import add_batch, compact, read_store
 
 
 def _same(got, want) -> int:
@@ -133,28 +134,31 @@ def test_late_pose_changes_an_earlier_outcome(spark):
     assert box_stream.read_kept(spark, store).count() == 0
 
 
-def test_upsert_replaces_and_inserts_keys_in_touched_partitions_only(spark):
-    import datetime as dt
-
-    from metrolens.streaming.store import upsert_partitions
-
-    work = tempfile.mkdtemp(prefix="upsert-")
-    rows = [(dt.date(2024, 1, 1) + dt.timedelta(days=i % 5), i, None if i == 3 else f"z{i}", float(i)) for i in range(20)]
-    first = spark.createDataFrame(rows, "d date, k int, zone string, v double")
-    first.write.parquet(f"{work}/first")
-    first = spark.read.parquet(f"{work}/first")
-    upsert_partitions(spark, f"{work}/store", first, first.select("d", "k", "zone"), ["k", "zone"], ["d"], f"{work}/scratch")
-
-    # Key 3 has a null zone: it must match null-safely and be replaced, not duplicated.
-    change = spark.createDataFrame(
-        [(dt.date(2024, 1, 4), 3, None, 30.0), (dt.date(2024, 1, 4), 99, "new", 1.0)], "d date, k int, zone string, v double"
-    )
-    change.write.parquet(f"{work}/change")
-    change = spark.read.parquet(f"{work}/change")
-    upsert_partitions(spark, f"{work}/store", change, change.select("d", "k", "zone"), ["k", "zone"], ["d"], f"{work}/scratch")
-
-    stored = {(r.k, r.zone): r.v for r in spark.read.parquet(f"{work}/store").collect()}
-    assert len(stored) == 21
-    assert spark.read.parquet(f"{work}/store").count() == 21
-    assert stored[(3, None)] == 30.0 and stored[(99, "new")] == 1.0
-    assert all(stored[(i, f"z{i}")] == float(i) for i in range(20) if i != 3)
+def test_frame_that_loses_its_boxes_shows_none(spark, tmp_path):
+    frames = "video_id long, frame_idx long, outcome string"
+    path = f"{tmp_path}/boxes"
+    add_batch(spark.createDataFrame([(1, 0, "confident"), (1, 0, "no_pose"), (1, 1, "confident")], frames), path, 0)
+    add_batch(spark.createDataFrame([(1, 0, None)], frames), path, 1)
+    rows = {tuple(r) for r in read_store(spark, path, det.FRAME_KEY).collect()}
+    assert rows == {(1, 0, None), (1, 1, "confident")}
+
+
+def test_stop_at_any_point_keeps_every_row(spark, tmp_path):
+    path, key = f"{tmp_path}/store", ["k", "zone"]
+    rows = lambda *r: spark.createDataFrame(r, "k int, zone string, v double")
+    present = lambda: {(r.k, r.zone): r.v for r in read_store(spark, path, key).collect()}
+    assert read_store(spark, path, key) is None
+    add_batch(rows((1, "a", 1.0), (2, None, 2.0)), path, 0)
+    compact(spark, path, key)
+    # A batch that was stopped half-way leaves part of its rows, and runs again under its id.
+    add_batch(rows((2, None, 20.0)), path, 1)
+    add_batch(rows((2, None, 20.0), (3, "c", 3.0)), path, 1)
+    expected = {(1, "a"): 1.0, (2, None): 20.0, (3, "c"): 3.0}
+    assert present() == expected
+    # A compaction that was stopped before it was noted is not read.
+    rows((9, "z", 9.0)).write.parquet(f"{path}/compact-stopped")
+    assert present() == expected
+    compact(spark, path, key)
+    assert present() == expected
+    add_batch(rows((1, "a", 10.0)), path, 2)
+    assert present() == expected | {(1, "a"): 10.0}
