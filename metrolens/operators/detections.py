@@ -98,14 +98,7 @@ def person_boxes(boxes: DataFrame, min_box: int = 1) -> DataFrame:
 
 def pose_keypoint_counts(poses: DataFrame, kpt_conf: float = 0.2) -> DataFrame:
     """Per person pose: integer box and the number of keypoints with conf strictly above ``kpt_conf``."""
-    good = F.coalesce(F.size(F.filter("keypoints", lambda k: k["conf"] > F.lit(kpt_conf))), F.lit(0))
-    return poses.filter(F.col("cls") == PERSON_CLASS).select(
-        "video_id",
-        "frame_idx",
-        "pose_idx",
-        *[truncate_int(F.col(c)).alias(c) for c in ("x1", "y1", "x2", "y2")],
-        F.greatest(good, F.lit(0)).cast("int").alias("good_kpts"),
-    )
+    return pose_overlay_counts(poses, kpt_conf).drop("n_segments", "n_points")
 
 
 def box_pose_pairs(boxes: DataFrame, pose_counts: DataFrame) -> DataFrame:
@@ -130,43 +123,65 @@ def box_pose_iou(boxes: DataFrame, pose_counts: DataFrame) -> DataFrame:
     return box_pose_pairs(boxes, pose_counts).select(*FRAME_KEY, "box_idx", "pose_idx", "iou")
 
 
-def best_pose(pairs: DataFrame) -> DataFrame:
-    """Per box: number of poses in its frame and its best pose (greatest IoU above 0, lowest pose_idx on ties)."""
-    candidate = F.when(F.col("iou") > 0, F.struct("pose_idx", "iou", "good_kpts"))
-    order = F.when(F.col("iou") > 0, F.struct(F.col("iou"), (-F.col("pose_idx")).alias("neg_idx")))
-    return pairs.groupBy(*FRAME_KEY, "box_idx").agg(
-        F.count(F.lit(1)).alias("n_poses"),
-        F.max_by(candidate, order).alias("best"),
+def with_best_pose(boxes: DataFrame, pose_counts: DataFrame) -> DataFrame:
+    """Boxes with ``n_poses``, the poses in their frame, and ``best``, the one they overlap most.
+
+    ``best`` has the greatest IoU above 0, the lowest ``pose_idx`` on ties, and
+    carries the other columns of ``pose_counts``. A frame's poses travel as one
+    array, so the boxes meet them in one join on the frame and are read once.
+    """
+    measures = [c for c in pose_counts.columns if c not in (*FRAME_KEY, "pose_idx", "x1", "y1", "x2", "y2")]
+    of_frame = pose_counts.groupBy(*FRAME_KEY).agg(
+        F.collect_list(F.struct("pose_idx", "x1", "y1", "x2", "y2", *measures)).alias("_poses")
     )
+    corners = tuple(F.col(c) for c in ("x1", "y1", "x2", "y2"))
+
+    def overlap(pose: Column) -> Column:
+        return F.struct(
+            box_iou(corners, _corners(pose)).alias("iou"),
+            (-pose["pose_idx"]).alias("neg_idx"),
+            pose["pose_idx"].alias("pose_idx"),
+            *(pose[m].alias(m) for m in measures),
+        )
+
+    overlaps = F.filter(F.transform("_poses", overlap), lambda o: o["iou"] > 0)
+    joined = boxes.join(of_frame, FRAME_KEY, "left")
+    return joined.withColumns({"n_poses": F.coalesce(F.size("_poses"), F.lit(0)), "best": F.array_max(overlaps)}).drop("_poses")
 
 
 OUTCOMES_KEPT = ("confident", "no_pose", "confirmed")
 OUTCOMES_DROPPED = ("low_iou", "few_keypoints")
 
 
-def classify_boxes(
+def matched_boxes(
     boxes: DataFrame,
     pose_counts: DataFrame,
     skip_conf: float = 0.6,
     iou_thresh: float = 0.3,
     min_kpts: int = 2,
 ) -> DataFrame:
-    """Every person box with its validation outcome (kept or dropped).
-
-    Confident boxes skip the pose check, so only weaker boxes meet the poses.
-    """
-    weak = boxes.filter(~(F.col("conf") >= F.lit(skip_conf)) | F.col("conf").isNull())
-    best = best_pose(box_pose_pairs(weak, pose_counts))
-    joined = boxes.join(best, [*FRAME_KEY, "box_idx"], "left")
+    """Every person box with its validation outcome and, in ``match``, its pose when they overlap enough."""
     b = F.col("best")
     outcome = (
         F.when(F.col("conf") >= F.lit(skip_conf), "confident")
-        .when(F.coalesce(F.col("n_poses"), F.lit(0)) == 0, "no_pose")
+        .when(F.col("n_poses") <= 0, "no_pose")
         .when(b.isNull() | (b["iou"] < F.lit(iou_thresh)), "low_iou")
         .when(b["good_kpts"] >= F.lit(min_kpts), "confirmed")
         .otherwise("few_keypoints")
     )
-    return joined.select(*PERSON_COLUMNS, outcome.alias("outcome"))
+    match = F.when(b["iou"] >= F.lit(iou_thresh), b)
+    return with_best_pose(boxes, pose_counts).select(*PERSON_COLUMNS, outcome.alias("outcome"), match.alias("match"))
+
+
+def classify_boxes(
+    boxes: DataFrame,
+    pose_counts: DataFrame,
+    skip_conf: float = 0.6,
+    iou_thresh: float = 0.3,
+    min_kpts: int = 2,
+) -> DataFrame:
+    """Every person box with its validation outcome (kept or dropped)."""
+    return matched_boxes(boxes, pose_counts, skip_conf, iou_thresh, min_kpts).drop("match")
 
 
 def validate_with_pose(
@@ -189,16 +204,10 @@ def validation_outcomes(classified: DataFrame) -> DataFrame:
     return rolled.filter(F.col("outcome").isNotNull() & (F.col("_g") < 3)).select("video_id", "outcome", "boxes")
 
 
-def match_poses(kept: DataFrame, pose_counts: DataFrame, min_iou: float = 0.3) -> DataFrame:
-    """Each kept box with its best-overlapping pose when that IoU >= ``min_iou``, else nulls."""
-    best = best_pose(box_pose_pairs(kept, pose_counts))
-    joined = kept.select(*FRAME_KEY, "box_idx").join(best, [*FRAME_KEY, "box_idx"], "left")
-    ok = F.col("best").isNotNull() & (F.col("best")["iou"] >= F.lit(min_iou))
-    return joined.select(
-        *FRAME_KEY,
-        "box_idx",
-        F.when(ok, F.col("best")["pose_idx"]).cast("int").alias("pose_idx"),
-        F.when(ok, F.col("best")["iou"]).cast("double").alias("iou"),
+def match_poses(matched: DataFrame) -> DataFrame:
+    """Pose and IoU of each kept box of ``matched_boxes``, nulls where no pose overlaps it enough."""
+    return matched.filter(F.col("outcome").isin(*OUTCOMES_KEPT)).select(
+        *FRAME_KEY, "box_idx", F.col("match.pose_idx").cast("int").alias("pose_idx"), F.col("match.iou").cast("double").alias("iou")
     )
 
 
@@ -285,37 +294,46 @@ def visible_keypoints(matches: DataFrame, poses: DataFrame) -> DataFrame:
     return pts.filter(~((F.col("x") == 0) & (F.col("y") == 0)) & (F.col("x") >= 0) & (F.col("y") >= 0))
 
 
-def annotate_frames(
-    frames: DataFrame,
-    annotations: DataFrame,
-    segments: DataFrame,
-    points: DataFrame,
-    stride: int = 1,
-) -> DataFrame:
+def pose_overlay_counts(poses: DataFrame, kpt_conf: float = 0.2) -> DataFrame:
+    """``pose_keypoint_counts`` with the number of segments and dots that each pose is drawn with."""
+    points = F.transform("keypoints", lambda k: F.struct(truncate_int(k["x"]).alias("x"), truncate_int(k["y"]).alias("y")))
+    off_origin = lambda p: F.coalesce((p["x"] != 0) | (p["y"] != 0), F.lit(False))
+    edges = F.array(*(F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in SKELETON_EDGES))
+    drawn = F.filter(edges, lambda e: off_origin(F.get("_points", e["i"])) & off_origin(F.get("_points", e["j"])))
+    dots = F.filter("_points", lambda p: off_origin(p) & (p["x"] >= 0) & (p["y"] >= 0))
+    counted = poses.withColumn("_points", points).filter(F.col("cls") == PERSON_CLASS)
+    extra = {"n_segments": F.greatest(F.size(drawn), F.lit(0)), "n_points": F.greatest(F.size(dots), F.lit(0))}
+    good = F.greatest(F.coalesce(F.size(F.filter("keypoints", lambda k: k["conf"] > F.lit(kpt_conf))), F.lit(0)), F.lit(0))
+    return counted.select(
+        *FRAME_KEY,
+        "pose_idx",
+        *[truncate_int(F.col(c)).alias(c) for c in ("x1", "y1", "x2", "y2")],
+        good.cast("int").alias("good_kpts"),
+        *(count.alias(name) for name, count in extra.items()),
+    )
+
+
+def annotate_frames(frames: DataFrame, matched: DataFrame, stride: int = 1) -> DataFrame:
     """Every frame with its overlay counts and annotated box ids; frames the stride skipped carry none.
 
-    The three overlay tables are stacked and aggregated per frame in one
-    shuffle, then left-joined to the frame table.
+    ``matched`` comes from ``matched_boxes`` over ``pose_overlay_counts``, so
+    each box brings the counts of its pose and one aggregation per frame is enough.
     """
-    marks = (
-        annotations.select(*FRAME_KEY, F.lit("box").alias("kind"), "box_idx")
-        .unionByName(segments.select(*FRAME_KEY, F.lit("segment").alias("kind"), "box_idx"))
-        .unionByName(points.select(*FRAME_KEY, F.lit("point").alias("kind"), "box_idx"))
-    )
-    per_frame = marks.groupBy(*FRAME_KEY).agg(
-        F.count_if(F.col("kind") == "box").alias("n_boxes"),
-        F.count_if(F.col("kind") == "segment").alias("n_segments"),
-        F.count_if(F.col("kind") == "point").alias("n_points"),
-        F.sort_array(F.collect_list(F.when(F.col("kind") == "box", F.col("box_idx")))).alias("box_ids"),
+    per_frame = matched.filter(F.col("outcome").isin(*OUTCOMES_KEPT)).groupBy(*FRAME_KEY).agg(
+        F.count(F.lit(1)).alias("n_boxes"),
+        F.sum("match.n_segments").alias("n_segments"),
+        F.sum("match.n_points").alias("n_points"),
+        F.sort_array(F.collect_list("box_idx")).alias("box_ids"),
     )
     sampled = F.pmod(F.col("frame_idx"), F.lit(stride)) == 0
     joined = frames.select(*FRAME_KEY).join(per_frame, FRAME_KEY, "left")
     empty_ids = F.array().cast(T.ArrayType(T.IntegerType()))
+    count = lambda name: F.when(sampled, F.coalesce(name, F.lit(0))).otherwise(0).cast("bigint").alias(name)
     return joined.select(
         *FRAME_KEY,
         sampled.alias("sampled"),
-        F.when(sampled, F.coalesce("n_boxes", F.lit(0))).otherwise(0).cast("bigint").alias("n_boxes"),
-        F.when(sampled, F.coalesce("n_segments", F.lit(0))).otherwise(0).cast("bigint").alias("n_segments"),
-        F.when(sampled, F.coalesce("n_points", F.lit(0))).otherwise(0).cast("bigint").alias("n_points"),
+        count("n_boxes"),
+        count("n_segments"),
+        count("n_points"),
         F.when(sampled, F.coalesce("box_ids", empty_ids)).otherwise(empty_ids).alias("box_ids"),
     )

@@ -78,7 +78,10 @@ def pose_validation_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_poses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return det.match_poses(validate_with_pose(spark, data_dir), pose_keypoint_counts(spark, data_dir), POSE_IOU)
+    matched = det.matched_boxes(
+        person_boxes(spark, data_dir), pose_keypoint_counts(spark, data_dir), SKIP_CONF, POSE_IOU, MIN_KPTS
+    )
+    return det.match_poses(matched)
 
 
 def box_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,9 +111,10 @@ def run_detection(
     sampled_boxes = boxes.filter(F.pmod(F.col("frame_idx"), F.lit(stride)) == 0)
     sampled_poses = poses.filter(F.pmod(F.col("frame_idx"), F.lit(stride)) == 0)
     persons = det.person_boxes(det.non_max_suppression(det.confident_boxes(sampled_boxes, CONF), IOU, MAX_DET), MIN_BOX)
-    counts = det.pose_keypoint_counts(sampled_poses, KPT_CONF)
-    kept = det.validate_with_pose(persons, counts, SKIP_CONF, POSE_IOU, MIN_KPTS)
-    matches = det.match_poses(kept, counts, POSE_IOU)
+    counts = det.pose_overlay_counts(sampled_poses, KPT_CONF)
+    matched = det.matched_boxes(persons, counts, SKIP_CONF, POSE_IOU, MIN_KPTS)
+    kept = matched.filter(F.col("outcome").isin(*det.OUTCOMES_KEPT)).drop("match")
+    matches = det.match_poses(matched)
     annotations = det.box_annotations(kept)
     segments = det.skeleton_segments(matches, sampled_poses)
     points = det.visible_keypoints(matches, sampled_poses)
@@ -125,7 +129,7 @@ def run_detection(
         "segments": segments,
         "points": points,
         "overlays": overlays,
-        "frames": det.annotate_frames(frames, annotations, segments, points, stride),
+        "frames": det.annotate_frames(frames, matched, stride),
     }
 
 

@@ -100,6 +100,26 @@ def test_outcomes_match_reference(spark, sf001, chain):
     assert sum(r.boxes for r in totals) == len(got)
 
 
+def test_match_with_a_tie_and_a_shared_pose(spark):
+    persons = spark.createDataFrame(
+        [(1, 0, 0, 0, 0, 10, 10, 0.9), (1, 0, 1, 0, 0, 10, 10, 0.8), (1, 0, 2, 90, 90, 99, 99, 0.9), (1, 1, 0, 0, 0, 10, 10, 0.9)],
+        "video_id long, frame_idx long, box_idx int, x1 int, y1 int, x2 int, y2 int, conf double",
+    )
+    counts = spark.createDataFrame(
+        [(1, 0, 5, 0, 0, 10, 8, 4), (1, 0, 3, 0, 2, 10, 10, 0)],
+        "video_id long, frame_idx long, pose_idx int, x1 int, y1 int, x2 int, y2 int, good_kpts int",
+    )
+    got = {(r.frame_idx, r.box_idx): (r.pose_idx, r.iou) for r in det.match_poses(det.matched_boxes(persons, counts)).collect()}
+    assert got == {(0, 0): (3, 0.8), (0, 1): (3, 0.8), (0, 2): (None, None), (1, 0): (None, None)}
+
+
+def test_frame_counts_equal_the_overlay_tables(spark, sf0001):
+    out = plan.run_detection(plan.load_videos(spark, sf0001), plan.load_boxes(spark, sf0001), plan.load_poses(spark, sf0001))
+    totals = out["frames"].agg(F.sum("n_boxes"), F.sum("n_segments"), F.sum("n_points")).first()
+    assert tuple(totals) == (out["annotations"].count(), out["segments"].count(), out["points"].count())
+    assert out["overlays"].count() == out["kept"].count() and totals[1] > 0
+
+
 def test_iou_laws(spark, sf001):
     pairs = plan.box_pose_iou(spark, sf001)
     assert pairs.filter((F.col("iou") < 0) | (F.col("iou") > 1) | F.col("iou").isNull()).count() == 0
