@@ -294,6 +294,24 @@ def visible_keypoints(matches: DataFrame, poses: DataFrame) -> DataFrame:
     return pts.filter(~((F.col("x") == 0) & (F.col("y") == 0)) & (F.col("x") >= 0) & (F.col("y") >= 0))
 
 
+def crowd_timeline(frames: DataFrame, kept: DataFrame) -> DataFrame:
+    """People per video and second: frames, mean and greatest number, and the first frame that has it.
+
+    Frames without boxes count with none; a frame rate that isn't above 0 counts as 25.
+    """
+    people = kept.groupBy(*FRAME_KEY).agg(F.count("*").alias("people"))
+    fps = F.when((F.col("fps") > 0) & ~F.isnan("fps"), F.col("fps")).otherwise(25.0)
+    counted = frames.join(people, FRAME_KEY, "left").select(
+        "video_id", F.floor(F.col("frame_idx") / fps).alias("second"), "frame_idx", F.coalesce("people", F.lit(0)).alias("people")
+    )
+    return counted.groupBy("video_id", "second").agg(
+        F.count("*").alias("frames"),
+        F.avg("people").alias("people_mean"),
+        F.max("people").alias("people_max"),
+        F.max_by("frame_idx", F.struct(F.col("people"), -F.col("frame_idx"))).alias("peak_frame"),
+    )
+
+
 def pose_overlay_counts(poses: DataFrame, kpt_conf: float = 0.2) -> DataFrame:
     """``pose_keypoint_counts`` with the number of segments and dots that each pose is drawn with."""
     points = F.transform("keypoints", lambda k: F.struct(truncate_int(k["x"]).alias("x"), truncate_int(k["y"]).alias("y")))

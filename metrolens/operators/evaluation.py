@@ -120,6 +120,21 @@ def worst_zones(zone_err: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("PU_borough", "PU_zone", "rmse", "mae", "mean_trips", "n", "rank")
 
 
+def error_report(pairs: DataFrame, k: int = 10) -> DataFrame:
+    """Overall error as rank 0 and the ``k`` zones of greatest RMSE as ranks from 1.
+
+    Zones go by borough and name, compared exactly; equal errors are ordered by
+    them. Without pairs there are no rows.
+    """
+    measures = [F.count("*").alias("n"), F.avg("abs_error").alias("mae"), F.sqrt(F.avg("sq_error")).alias("rmse")]
+    zones = pairs.groupBy("PU_borough", "PU_zone").agg(*measures).orderBy(F.desc("rmse"), "PU_borough", "PU_zone").limit(k)
+    ranked = zones.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("rmse"), "PU_borough", "PU_zone")))
+    columns = ["rank", "PU_borough", "PU_zone", "n", "mae", "rmse"]
+    name = F.lit(None).cast("string")
+    whole = pairs.agg(*measures).where("n > 0").select(F.lit(0).alias("rank"), name.alias("PU_borough"), name.alias("PU_zone"), "n", "mae", "rmse")
+    return whole.unionByName(ranked.select(*columns))
+
+
 def error_heatmap(errors: DataFrame) -> DataFrame:
     """Mean absolute error per (weekday, hour), weekday named and ordered Monday first."""
     per = (

@@ -75,6 +75,26 @@ def clean_trips(trips: DataFrame, bounds: TripBounds = TripBounds()) -> DataFram
     )
 
 
+def add_rejection_reason(trips: DataFrame, bounds: TripBounds = TripBounds()) -> DataFrame:
+    """Add ``reason``: the first cleaning rule that a raw trip fails, or 'kept'.
+
+    The rules are those of ``drop_reversed_trips`` and ``clean_trips``, in
+    order: 'reversed', 'duration', 'distance', 'amount', 'speed'. A null or NaN
+    fails the rule that reads it.
+    """
+    b = bounds
+    rules = {
+        "reversed": F.col("tpep_dropoff_datetime") >= F.col("tpep_pickup_datetime"),
+        "duration": F.col("trip_duration_min").between(b.min_duration_min, b.max_duration_min),
+        "distance": F.col("trip_distance").between(b.min_distance, b.max_distance),
+        "amount": F.col("total_amount").between(b.min_total, b.max_total),
+        "speed": F.col("trip_speed_mph").between(b.min_speed, b.max_speed),
+    }
+    failed = [F.when(~F.coalesce(holds, F.lit(False)), name) for name, holds in rules.items()]
+    measured = add_trip_metrics(trips).withColumn("reason", F.coalesce(*failed, F.lit("kept")))
+    return measured.drop("trip_duration_min", "trip_speed_mph")
+
+
 def enrich_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Add ``PU_`` and ``DO_`` borough, zone and service zone by location id.
 

@@ -70,6 +70,11 @@ def validate_with_pose(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def crowd_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many people each video shows, second by second."""
+    return det.crowd_timeline(frame_table(spark, data_dir), validate_with_pose(spark, data_dir))
+
+
 def pose_validation_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     classified = det.classify_boxes(
         person_boxes(spark, data_dir), pose_keypoint_counts(spark, data_dir), SKIP_CONF, POSE_IOU, MIN_KPTS

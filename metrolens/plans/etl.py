@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from metrolens.operators import marts, trips as trip_ops
 from metrolens.session import work_root
@@ -54,6 +55,17 @@ def store_folder(spark: SparkSession, job: str, data_dir: str) -> str:
     return f"{work_root(spark)}/{job}/{digest}"
 
 
+def trip_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips of each monthly file by the cleaning rule that rejects them; stores the rejected trips.
+
+    ``share`` is taken of all trips of the file, kept ones included.
+    """
+    judged = trip_ops.add_rejection_reason(load_trips(spark, data_dir))
+    tables.write_parquet(judged.where("reason != 'kept'"), f"{store_folder(spark, 'rejections', data_dir)}/rejected_trips")
+    counts = judged.groupBy("source_month", "reason").agg(F.count("*").alias("trips"))
+    return counts.withColumn("share", F.col("trips") / F.sum("trips").over(Window.partitionBy("source_month")))
+
+
 def write_features(features: DataFrame, path: str) -> DataFrame:
     """Replace the stored features, a folder per pickup date, and read them back.
 
@@ -146,6 +158,27 @@ SELECT *,
 FROM dated
 """
 
+# Trips of each monthly file by the first cleaning rule they fail.
+TRIP_REJECTIONS_SQL = """
+WITH timed AS (
+    SELECT *, CAST(epoch_us(tpep_dropoff_datetime) // 1000000 - epoch_us(tpep_pickup_datetime) // 1000000 AS DOUBLE)
+                  / 60.0 AS minutes
+    FROM trips
+), judged AS (
+    SELECT source_month,
+           CASE WHEN NOT coalesce(tpep_dropoff_datetime >= tpep_pickup_datetime, FALSE) THEN 'reversed'
+                WHEN minutes NOT BETWEEN 1 AND 180 THEN 'duration'
+                WHEN NOT coalesce(trip_distance BETWEEN 0.1 AND 80, FALSE) THEN 'distance'
+                WHEN NOT coalesce(total_amount BETWEEN 0 AND 500, FALSE) THEN 'amount'
+                WHEN trip_distance / (minutes / 60.0) NOT BETWEEN 1 AND 80 THEN 'speed'
+                ELSE 'kept' END AS reason
+    FROM timed
+)
+SELECT source_month, reason, count(*) AS trips,
+       count(*) / sum(count(*)) OVER (PARTITION BY source_month) AS share
+FROM judged GROUP BY source_month, reason
+"""
+
 # Hourly zone-level fact mart over the clean trips.
 HOURLY_FACT_SQL = f"""
 WITH features AS ({TRIP_FEATURES_SQL})

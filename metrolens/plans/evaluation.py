@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from metrolens.operators import evaluation as ev
 from metrolens.operators.analytics import slice_series
 from metrolens.plans.etl import HOURLY_FACT_SQL, TRAINING_MART_SQL, hourly_fact, store_folder, training_mart
+from metrolens.session import fresh_path
 from metrolens.sources import schemas, tables
 
 QUALITY_SLICE = {"borough": "Northbank", "zone": None, "hour": 18, "start": "2024-04-01", "end": "2024-06-30", "run": None}
@@ -107,6 +108,17 @@ def refresh_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(report["path"])
 
 
+def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the latest stored run, overall and in its ten worst zones; replaces the stored pairs.
+
+    Without any pair the stored ones stay and the report is empty.
+    """
+    pairs = tables.store(forecast_errors(spark, data_dir), fresh_path(spark, "forecast-errors"))
+    if not pairs.isEmpty():
+        tables.write_parquet(pairs, f"{store_folder(spark, 'forecast-errors', data_dir)}/model_errors_hourly")
+    return ev.error_report(pairs)
+
+
 def _with_pairs(body: str, latest_only: bool = True) -> str:
     runs = "WHERE prediction_run_ts = (SELECT max(prediction_run_ts) FROM trip_forecasts)" if latest_only else ""
     return (

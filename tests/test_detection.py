@@ -120,6 +120,13 @@ def test_frame_counts_equal_the_overlay_tables(spark, sf0001):
     assert out["overlays"].count() == out["kept"].count() and totals[1] > 0
 
 
+def test_crowd_timeline_hand_worked(spark):
+    frames = spark.createDataFrame([(1, i, 2.0) for i in range(4)] + [(2, 0, -1.0)], "video_id long, frame_idx long, fps double")
+    kept = spark.createDataFrame([(1, 0)] * 3 + [(1, 2)] * 4 + [(1, 3)] * 4, "video_id long, frame_idx long")
+    got = {tuple(r) for r in det.crowd_timeline(frames, kept).collect()}
+    assert got == {(1, 0, 2, 1.5, 3, 0), (1, 1, 2, 4.0, 4, 2), (2, 0, 1, 0.0, 0, 0)}
+
+
 def test_iou_laws(spark, sf001):
     pairs = plan.box_pose_iou(spark, sf001)
     assert pairs.filter((F.col("iou") < 0) | (F.col("iou") > 1) | F.col("iou").isNull()).count() == 0

@@ -72,3 +72,12 @@ def test_refreshed_datasets_equal_the_daily_run(spark, sf0001):
     }
     assert_same_rows(stored["features"], duck_for(sf0001).sql(etl.TRIP_FEATURES_SQL))
     assert {r["dataset"]: r["rows"] for r in etl.daily_etl_run(spark, sf0001).collect()} == {n: df.count() for n, df in stored.items()}
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd_dir"])
+def test_rejections_match_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    found = etl.trip_rejections(spark, data_dir)
+    assert_same_rows(found, duck_for(data_dir).sql(etl.TRIP_REJECTIONS_SQL))
+    kept = sum(r.trips for r in found.collect() if r.reason == "kept")
+    assert kept == etl.trip_features(spark, data_dir).count()

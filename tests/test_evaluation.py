@@ -58,3 +58,13 @@ def test_histogram_single_value_and_max_bin(spark):
     spread = spark.createDataFrame([(0.0,), (5.0,), (10.0,)], "error double")
     got = {r.bin: r["count"] for r in ev.error_histogram(spread, 2).collect()}
     assert got == {1: 1, 2: 2}
+
+
+def test_error_report_ranks_zones(spark):
+    from metrolens.operators import evaluation as ev
+
+    rows = [("A", "x", 3.0), ("A", "x", 1.0), ("B", "x", 5.0), ("A", "y", 5.0)]
+    pairs = spark.createDataFrame([(b, z, e, e * e) for b, z, e in rows], "PU_borough string, PU_zone string, abs_error double, sq_error double")
+    got = [tuple(r)[:5] for r in ev.error_report(pairs, k=2).orderBy("rank").collect()]
+    assert got == [(0, None, None, 4, 3.5), (1, "A", "y", 1, 5.0), (2, "B", "x", 1, 5.0)]
+    assert ev.error_report(pairs.limit(0)).count() == 0
