@@ -140,3 +140,48 @@ def test_backtest_beats_constant_state_mean(spark, sf001):
     actuals = marts.build_hourly_fact(trip_ops.build_trip_features(trips, zones)).filter(F.col("pickup_date") > cut)
     base = ev.error_metrics(ev.match_forecasts(actuals, fc.stamp_run(flat, "constant", dt.datetime(1970, 1, 1)))).first()
     assert got.rmse < base.rmse
+
+
+def test_monthly_run_completes_a_half_seeded_store(spark, sf001, tmp_path):
+    from metrolens.plans.etl import hourly_fact
+    from metrolens.plans.evaluation import load_forecasts
+
+    store = str(tmp_path / "monthly")
+    seeds = load_forecasts(spark, sf001)
+    actuals = hourly_fact(spark, sf001)
+    hist = plan.marts.build_training_mart(actuals).persist()
+    first_run = seeds.agg(F.min("prediction_run_ts")).first()[0]
+    half = seeds.where(F.col("prediction_run_ts") == first_run)
+    label = F.date_format("prediction_run_ts", "yyyy-MM-dd'T'HH:mm:ss")
+    # As a seeding leaves it that was stopped after its first run.
+    half.withColumn("run_label", label).write.partitionBy("run_label").parquet(f"{store}/pred_trips_hourly")
+
+    def runs():
+        stored = plan.monthly_run(spark, hist, actuals, seeds, store)
+        return {r[0]: r[1] for r in stored.groupBy("prediction_run_ts").count().collect()}
+
+    expected = {r[0]: r[1] for r in seeds.groupBy("prediction_run_ts").count().collect()}
+    once = runs()
+    assert {k: v for k, v in once.items() if k in expected} == expected
+    assert len(once) == len(expected) + 1
+    assert runs() == once
+    assert spark.read.parquet(f"{store}/model_errors_hourly").columns[0] == "pickup_ts"
+    hist.unpersist()
+
+
+def test_cross_validation_reports_every_fold_and_their_mean(spark, trained):
+    hist, _, _, _ = trained
+    folds = training.cross_validate(hist, training.BoostParams(iterations=3, depth=3), k=2)
+    assert [f["fold"] for f in folds] == [0, 1, -1]
+    assert folds[2]["rmse"] == pytest.approx((folds[0]["rmse"] + folds[1]["rmse"]) / 2)
+    assert folds[1]["n_train"] == folds[0]["n_train"] + folds[0]["n_val"]
+
+
+def test_stopped_save_leaves_the_earlier_model(spark, trained, tmp_path):
+    _, model, _, _ = trained
+    path = str(tmp_path / "model")
+    assert not training.model_exists(spark, path)
+    model.write().save(f"{path}/stopped-before-it-was-noted")
+    assert not training.model_exists(spark, path)
+    training.save_model(model, path)
+    assert training.model_exists(spark, path) and len(training.load_model(path).stages) == len(model.stages)

@@ -92,3 +92,19 @@ def test_demand_map_fans_out_repeated_names(spark, sf001):
     dup = cents.groupBy("PU_zone").count().filter("count > 1").select("PU_zone")
     joined = m.join(dup, "PU_zone", "left_semi").groupBy("PU_zone").count().collect()
     assert all(r["count"] > 1 for r in joined)
+
+
+def test_geojson_shapes(spark, tmp_path):
+    import json
+
+    from metrolens.sources import tables
+
+    ring = [[0.0, 0.0], [2.0, 0.0], [2.0, 2.0], [0.0, 0.0]]
+    features = [
+        {"type": "Feature", "properties": {"LocationID": 7}, "geometry": {"type": "Polygon", "coordinates": [ring]}},
+        {"type": "Feature", "properties": {"LocationID": 8}, "geometry": {"type": "MultiPolygon", "coordinates": [[ring], [ring]]}},
+    ]
+    (tmp_path / "zones.geojsonl").write_text("\n".join(map(json.dumps, features)))
+    rows = {r["LocationID"]: r for r in tables.read_geojson_shapes(spark, str(tmp_path / "zones.geojsonl")).collect()}
+    assert len(rows[7]["geometry"]) == 1 and len(rows[8]["geometry"]) == 2
+    assert rows[7]["geometry"][0][0][1]["x"] == 2.0 and rows[7]["shape_id"] >= 0
