@@ -36,7 +36,6 @@ from pyspark.sql.datasource import (
 from pyspark.sql.types import StructType
 
 from metrolens.llm.tables import checkpointed
-from metrolens.session import fresh_path
 
 #: Columns taken from named headers, in the order of the schema.
 HEADERS = {
@@ -207,7 +206,9 @@ class WarcReader(DataSourceReader):
         files = [f for f in store.get_file_info(fs.FileSelector(root, recursive=True)) if f.path.endswith((".warc", ".warc.gz"))]
         return [_File(f.path) for f in sorted(files, key=lambda f: (-f.size, f.path))]
 
-    def read(self, partition: _File) -> Iterator[tuple]:
+    def read(self, partition: _File | None) -> Iterator[tuple]:
+        if partition is None:  # what Spark passes when a folder has no archives
+            return
         store, _ = _filesystem(self.path)
         with store.open_input_file(partition.path) as raw:
             file = io.BufferedReader(raw, 1 << 20)

@@ -84,6 +84,12 @@ def test_archives_round_trip(spark):
     assert records.where("payload_bytes > 1000").count() == 1
 
 
+def test_archives_of_an_empty_table(spark):
+    path = fresh_path(spark, "test-archives")
+    warc.archive_pages(spark.createDataFrame([], "page_id long, url string, html string"), path)
+    assert spark.read.format("warc").load(path).count() == 0
+
+
 def test_reads_archives_of_other_writers(spark, tmp_path):
     record = lambda n: b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:x:%d>\r\nContent-Length: 5\r\n\r\nab\ncd\r\n\r\n" % n
     (tmp_path / "plain.warc").write_bytes(record(1) + record(2))
