@@ -89,21 +89,23 @@ def mix_sources(
 ) -> tuple[DataFrame, DataFrame]:
     """Schedule of document parts that brings every source to its target size in words.
 
-    Returns two tables. The first has a row per document: ``id``, ``text_hash``,
-    ``size`` in words, ``source_size`` and ``target``. The second has the mix: a
-    row per part of a document in a slot, with ``id``, ``text_hash``, ``slot``,
-    ``repeat`` (0 for a source's first pass) and the words ``first_word`` up to
-    ``end_word``, exclusive.
+    Returns two tables. The first has a row per document: ``row``, its number in
+    this mix, ``id``, ``text_hash``, ``size`` in words, ``source_size`` and
+    ``target``. The second has the mix: a row per part of a document in a slot,
+    with ``row``, ``id``, ``text_hash``, ``slot``, ``repeat`` (0 for a source's
+    first pass) and the words ``first_word`` up to ``end_word``, exclusive.
 
     Each source's documents stand in a seeded random order, cut into blocks of
     ``block_words``; the schedule takes them in turn, from the start again when
     all are used. The last block ends where the target is met, so every source
     gives its target, rounded down, and no document more than ``max_repeats``
     times its size. A null source is a source. Null and blank texts have no
-    words and don't appear in the mix. Reruns give the same rows.
+    words and don't appear in the mix. Repeated rows and rows without an id
+    count like any other. Reruns give the same rows but for their numbers.
     """
     listed = checkpointed(
         docs.select(
+            F.monotonically_increasing_id().alias("row"),
             F.col(id_col).alias("id"),
             F.xxhash64(F.col(text_col)).alias("text_hash"),
             F.col(source_col).alias("source"),
@@ -125,7 +127,7 @@ def mix_sources(
     rows = rows.withColumn("slice", F.pmod("order", F.ceil(F.col("source_docs") / SLICE_DOCS)))
     placed = checkpointed(
         running_start(rows, ["source_no"], "slice", ["order", "id", "size"], "size", "start").select(
-            "id", "text_hash", "size", "source_no", "source_size", "target", "start"
+            "row", "id", "text_hash", "size", "source_no", "source_size", "target", "start"
         )
     )
     end = F.col("start") + F.col("size")
@@ -146,7 +148,7 @@ def mix_sources(
     to_word = F.least(end, (F.col("block") + 1) * block_words, "stop")
     mix = parts.join(slots, ["source_no", "block"]).where(from_word < to_word)
     return placed.drop("start", "source_no"), mix.select(
-        "id", "text_hash", "slot", "repeat", (from_word - F.col("start")).alias("first_word"), (to_word - F.col("start")).alias("end_word")
+        "row", "id", "text_hash", "slot", "repeat", (from_word - F.col("start")).alias("first_word"), (to_word - F.col("start")).alias("end_word")
     )
 
 

@@ -22,6 +22,8 @@ HINT = re.compile(r"[0-9@]")
 
 #: Documents with personal data from which the tagger learns, picked by hash.
 TRAINING_DOCS = 400
+#: Longer texts are passed over in training; spans are found in texts of any length.
+TRAINING_TEXT_CHARS = 20_000
 #: Tags: outside, then first and further word of each kind.
 TAGS = 1 + 2 * len(KINDS)
 FEATURES = 5
@@ -252,9 +254,10 @@ def training_texts(text: str) -> Iterator[tuple[str, list[Span]]]:
 def learn_from(docs: DataFrame, text_col: str = "text") -> Tagger:
     """Train a tagger on at most ``TRAINING_DOCS`` texts with a digit or an at sign, labelled by the patterns.
 
-    The texts of smallest hash are taken, whatever the size of the table.
+    The texts of smallest hash are taken, whatever the size of the table, of
+    those with at most ``TRAINING_TEXT_CHARS`` characters.
     """
-    hinted = docs.where(F.col(text_col).rlike("[0-9@]")).select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("hash"))
+    hinted = docs.where((F.length(text_col) <= TRAINING_TEXT_CHARS) & F.col(text_col).rlike("[0-9@]")).select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("hash"))
     hashes = hinted.select("hash").distinct().orderBy("hash").limit(TRAINING_DOCS)
 
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

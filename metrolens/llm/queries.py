@@ -75,9 +75,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix of all sources by weight takes."""
     listed, mix = mixture.mix_sources(_table(spark, data_dir, "documents"))
-    taken = mix.groupBy("id", "text_hash").agg(F.sum(F.col("end_word") - F.col("first_word")).alias("taken"))
+    taken = mix.groupBy("row").agg(F.sum(F.col("end_word") - F.col("first_word")).alias("taken"))
     return (
-        listed.join(taken, ["id", "text_hash"], "left")
+        listed.join(taken, "row", "left")
         .select(F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
     )
 

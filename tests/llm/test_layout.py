@@ -35,13 +35,14 @@ def test_mixture_meets_its_targets(spark):
     draw = random.Random(2)
     rows = [(i, " ".join(f"w{i}x{j}" for j in range(draw.randint(0, 60))), draw.choice(["a", "b", "b", "b", "b", "c", None]), 0) for i in range(400)]
     rows += [(400, None, "a", 0), (401, "long " * 5000, "d", 0), (402, " ", "e", 0)]
+    rows += [(403, "said twice here", "f", 0), (403, "said twice here", "f", 0), (None, "no id", "f", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
     listed, mix = mixture.mix_sources(docs, block_words=64)
-    taken = {r[0]: r[1] for r in mix.groupBy("id").agg(F.sum(F.col("end_word") - F.col("first_word"))).collect()}
+    taken = {r[0]: r[1] for r in mix.groupBy("row").agg(F.sum(F.col("end_word") - F.col("first_word"))).collect()}
     source = {r[0]: r[2] for r in rows}
     goals, sums = {}, {}
     for row in listed.collect():
-        own = taken.get(row["id"], 0)
+        own = taken.get(row["row"], 0)
         assert own <= 3 * row["size"]
         goals[source[row["id"]]] = row["target"]
         sums[source[row["id"]]] = sums.get(source[row["id"]], 0) + own
