@@ -144,6 +144,12 @@ def read_shapes(spark: SparkSession, path: str) -> DataFrame:
     return conform(read_parquet(spark, path), schemas.SHAPE_COLUMNS, ["geometry"], ZONE_ALIASES)
 
 
+def read_surveyed_shapes(spark: SparkSession, path: str) -> DataFrame:
+    """Surveyed zone outlines: as ``read_shapes``, but with long record ids and a required ``LocationID``."""
+    columns = schemas.SHAPE_COLUMNS | {"shape_id": T.LongType()}
+    return conform(read_parquet(spark, path), columns, ["LocationID", "geometry"], ZONE_ALIASES)
+
+
 def read_geojson_shapes(spark: SparkSession, path: str, id_property: str = "LocationID") -> DataFrame:
     """Zone polygons from GeoJSON features (Polygon or MultiPolygon), one record per feature.
 

@@ -86,6 +86,23 @@ def test_centroids_match_numpy(spark, sf001):
             assert row.lon == pytest.approx(ex, rel=1e-9, abs=1e-9) and row.lat == pytest.approx(ey, rel=1e-9, abs=1e-9)
 
 
+def test_surveyed_outlines_in_degrees(spark, sf0001):
+    from metrolens.functions.projection import SURVEY_GRID_FTUS
+
+    east, north = 1000000.0, 260000.0
+    square = [(east + x, north + y) for x, y in ((-1, -1), (1, -1), (1, 1), (-1, 1), (-1, -1))]
+    there_and_back = [(east + x, north + y) for x, y in ((0, 0), (310, 70), (777, 913), (1530, 1201), (777, 913), (310, 70), (0, 0))]
+    shapes = _shape_df(spark, [(1, [[square]]), (2, [[there_and_back]])]).withColumn("LocationID", F.lit(1))
+    zones = spark.createDataFrame([(1, "Quay")], "LocationID int, Zone string")
+    got = {r.shape_id: r for r in geometry.zone_centroids(shapes, zones, SURVEY_GRID_FTUS).collect()}
+    assert got[1].lon == pytest.approx(8.563373063, abs=2e-9) and got[1].lat == pytest.approx(47.212850638, abs=2e-9)
+    assert got[2].lon is None and got[2].lat is None
+    cents = geo.refresh_surveyed_centroids(spark, sf0001)
+    named = spark.read.parquet(f"{sf0001}/zone_shapes_projected.parquet").join(
+        spark.read.parquet(f"{sf0001}/zones.parquet").where("Zone is not null"), "LocationID", "left_semi")
+    assert cents.count() == named.count() and dict(cents.dtypes)["shape_id"] == "bigint"
+
+
 def test_demand_map_fans_out_repeated_names(spark, sf001):
     m = geo.zone_demand_map(spark, sf001)
     cents = geo.zone_centroids(spark, sf001)
