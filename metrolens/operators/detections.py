@@ -196,6 +196,18 @@ def validate_with_pose(
     return classified.filter(F.col("outcome").isin(*OUTCOMES_KEPT))
 
 
+def people_per_video(classified: DataFrame) -> DataFrame:
+    """Per video: boxes kept (``people``), those a pose ``confirmed``, boxes ``rejected``, and ``frames`` with a kept box."""
+    kept = F.col("outcome").isin(*OUTCOMES_KEPT)
+    of_frame = classified.groupBy(*FRAME_KEY).agg(
+        F.count_if(kept).alias("people"),
+        F.count_if(F.col("outcome") == "confirmed").alias("confirmed"),
+        F.count_if(~kept).alias("rejected"),
+    )
+    totals = (F.sum(c).alias(c) for c in ("people", "confirmed", "rejected"))
+    return of_frame.groupBy("video_id").agg(*totals, F.count_if(F.col("people") > 0).alias("frames"))
+
+
 def validation_outcomes(classified: DataFrame) -> DataFrame:
     """Box counts per (video, outcome), plus rows with a null video_id holding totals per outcome."""
     rolled = classified.rollup("outcome", "video_id").agg(

@@ -7,6 +7,8 @@ function takes ``(spark, data_dir)``; parameters default to the job's own.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,9 @@ SKIP_CONF = 0.6
 POSE_IOU = 0.3
 MIN_KPTS = 2
 
+# Detector settings offered to users: confidence, overlap and smallest box side.
+SETTINGS = {"default": (0.10, 0.55, 1), "example": (0.35, 0.45, 16), "crowd": (0.15, 0.55, 1)}
+
 
 def load_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.conform(tables.read_parquet(spark, tables.table_path(data_dir, "videos")), schemas.VIDEO_COLUMNS)
@@ -75,6 +80,19 @@ def crowd_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return det.crowd_timeline(frame_table(spark, data_dir), validate_with_pose(spark, data_dir))
 
 
+def compare_detection_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People kept, confirmed by a pose and rejected in every video under each of ``SETTINGS``."""
+    boxes, poses = load_boxes(spark, data_dir), pose_keypoint_counts(spark, data_dir)
+    videos = boxes.select("video_id").distinct()
+    found = []
+    for setting, (conf, iou, min_box) in SETTINGS.items():
+        persons = det.person_boxes(det.non_max_suppression(det.confident_boxes(boxes, conf), iou, MAX_DET), min_box)
+        people = det.people_per_video(det.classify_boxes(persons, poses, SKIP_CONF, POSE_IOU, MIN_KPTS))
+        counted = videos.join(people, "video_id", "left").fillna(0, ["people", "confirmed", "rejected", "frames"])
+        found.append(counted.select(F.lit(setting).alias("setting"), "*"))
+    return reduce(DataFrame.unionAll, found)
+
+
 def pose_validation_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     classified = det.classify_boxes(
         person_boxes(spark, data_dir), pose_keypoint_counts(spark, data_dir), SKIP_CONF, POSE_IOU, MIN_KPTS

@@ -149,3 +149,20 @@ def test_every_frame_annotated(spark, sf001):
 )
 def test_simple_reports_match_sql(spark, sf001, report, sql):
     assert_same_rows(report(spark, sf001), duck_for(sf001).sql(sql))
+
+
+def test_detection_settings_add_up(spark, sf0001):
+    rows = plan.compare_detection_settings(spark, sf0001).collect()
+    found = {(r.setting, r.video_id): r for r in rows}
+    videos = {r.video_id for r in plan.load_boxes(spark, sf0001).select("video_id").distinct().collect()}
+    assert len(found) == len(rows) == 3 * len(videos)
+    outcomes = {}
+    for r in plan.pose_validation_outcomes(spark, sf0001).where("video_id is not null").collect():
+        outcomes.setdefault(r.video_id, {})[r.outcome] = r["boxes"]
+    kept_frames = {r.video_id: r.n for r in plan.validate_with_pose(spark, sf0001).groupBy("video_id").agg(F.countDistinct("frame_idx").alias("n")).collect()}
+    for video in videos:
+        default, own = found["default", video], outcomes.get(video, {})
+        assert default.people == sum(own.get(o, 0) for o in det.OUTCOMES_KEPT)
+        assert default.rejected == sum(own.get(o, 0) for o in det.OUTCOMES_DROPPED)
+        assert default.confirmed == own.get("confirmed", 0) and default.frames == kept_frames.get(video, 0)
+        assert found["crowd", video].people <= default.people
