@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metrolens.llm.tables import SPACES, checkpointed, running_start, word_count
+from metrolens.llm.tables import checkpointed, running_start, word_count
 
 BLOCK_WORDS = 1024
 WEIGHTS = (1, 2, 3)
@@ -152,21 +152,18 @@ def mix_sources(
     )
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length_col: str = "n_chars", **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The documents of the mix, in the order of the schedule, with the columns of ``docs``.
 
-    A document appears once for every pass that takes it, at its first slot.
-    Where a source's target ends inside a document, that copy keeps only the
-    words taken, one space apart, and ``length_col``, if there is one, is their length. ``id_col``
-    and the text must tell rows apart.
+    A document appears once for every pass that takes it, at its first slot,
+    and always as it is in ``docs``. Where a source's target ends inside a
+    document, that copy stays if at least half of its words are within the
+    target, and is left out otherwise, whichever comes nearer to the target.
+    ``id_col`` and the text must tell rows apart.
     """
     _, mix = mix_sources(docs, id_col, text_col, **options)
     copies = mix.groupBy("id", "text_hash", "repeat").agg(F.min("slot").alias("_slot"), F.max("end_word").alias("_words"))
     copies = copies.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), "_slot", "_words")
     same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(F.col(text_col)) == F.col("_hash"))
-    taken = docs.join(copies, same)
-    whole = F.col("_words") >= word_count(F.col(text_col))
-    words = F.split(F.regexp_replace(text_col, f"^{SPACES}", ""), SPACES)
-    kept = F.when(whole, F.col(text_col)).otherwise(F.array_join(F.slice(words, 1, F.col("_words").cast("int")), " "))
-    columns = {text_col: kept} | ({length_col: F.length(kept).cast(docs.schema[length_col].dataType)} if length_col in docs.columns else {})
-    return taken.orderBy("_slot", "_id").select(*(columns.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns))
+    taken = docs.join(copies, same).where(F.col("_words") * 2 >= word_count(F.col(text_col)))
+    return taken.orderBy("_slot", "_id").select(*(F.col(f"`{c}`") for c in docs.columns))

@@ -51,11 +51,24 @@ def test_mixture_meets_its_targets(spark):
     mixed = mixture.mixed_documents(docs, block_words=64)
     copies = mixed.collect()
     assert mixed.columns == docs.columns
-    assert sum(len(r["text"].split()) for r in copies) == sum(sums.values())
+    assert {tuple(r) for r in copies} <= set(rows)
+    for name, goal in goals.items():
+        words = sum(len(r["text"].split()) for r in copies if r["source"] == name)
+        assert abs(words - goal) <= max(len((r[1] or "").split()) for r in rows if r[2] == name) / 2 + 1
     assert copies == mixture.mixed_documents(docs, block_words=64).collect()
     assert mixture.mix_sources(docs.limit(0))[1].count() == 0
 
 
+def test_mixed_documents_stay_whole(spark):
+    text = lambda i, words: "\n\n".join(f"w{i}\t x{j}" for j in range(words // 2))
+    # The targets are 200 words of a and 400 of b. A last copy stays with 2/3 of its words in the target, not with 1/3 or 4/9.
+    for sizes, copies in (((300, 300), {"a": 1, "b": 1}), ((450, 150), {"a": 0, "b": 3})):
+        rows = [(i, text(i, size), source) for i, (size, source) in enumerate(zip(sizes, "ab"))]
+        mixed = mixture.mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), block_words=64).collect()
+        assert {tuple(r) for r in mixed} <= set(rows)
+        assert {s: sum(r["source"] == s for r in mixed) for s in "ab"} == copies
+
+
 def test_schedule_keeps_shares_in_every_stretch(spark):
     slots = mixture.schedule_slots(spark.createDataFrame([(0, 1000), (1, 3000), (2, 0), (3, 6000)], "source_no int, slots long")).orderBy("slot").collect()
     assert len(slots) == 10000
