@@ -17,10 +17,13 @@ DICTIONARY_BYTES = 100_000
 TRAINING_TEXTS = 200
 TRAINING_TEXT_CHARS = 20_000
 COMPRESSION_LEVEL = 6
+#: Texts are compressed in pieces of this many bytes. A dictionary saves most near the start of what is
+#: compressed, so the lead of a long text in one piece would shrink towards nothing.
+PIECE_BYTES = 1 << 15
 #: Smallest lead of the best language over the next, as a share of the next one's size.
 MIN_MARGIN = 0.002
-#: Added to every text. A block that packing hardly shrinks is stored as it is, which would make all
-#: languages equal for short texts; this run of spaces always packs, at the same cost for each.
+#: Added to every piece. A block that packing hardly shrinks is stored as it is, which would make all
+#: languages equal for short pieces; this run of spaces always packs, at the same cost for each.
 FILLER = b" " * 200
 
 NOT_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
@@ -62,8 +65,8 @@ def identify_language(
 ) -> DataFrame:
     """Append ``lang_pred``, ``score`` and ``accepted`` to every document.
 
-    A text goes to the language whose dictionary compresses it best; ties go to
-    the first language by name. ``score`` is its lead over the next language, 0
+    A text goes to the language whose dictionary compresses it best, all its
+    pieces taken together; ties go to the first language by name. ``score`` is its lead over the next language, 0
     to 1, and ``accepted`` is false where that lead is under ``min_margin``.
     Null texts and texts without a letter get ``und``, score 0, and are not
     accepted. With a single language every text with letters is accepted.
@@ -94,7 +97,8 @@ def identify_language(
 def _closest(letters: bytes, compressors: list, min_margin: float) -> tuple[str, float, bool]:
     if not letters or not compressors:
         return UNDETERMINED, 0.0, False
-    sizes = sorted((len(c.compress(letters + FILLER)), lang) for lang, c in compressors)
+    pieces = [letters[start : start + PIECE_BYTES] + FILLER for start in range(0, len(letters), PIECE_BYTES)]
+    sizes = sorted((sum(len(c.compress(piece)) for piece in pieces), lang) for lang, c in compressors)
     if len(sizes) == 1:
         return sizes[0][1], 1.0, True
     score = 1 - sizes[0][0] / sizes[1][0]

@@ -40,6 +40,17 @@ def test_language_of_held_out_texts(spark):
     assert {r["lang_pred"] for r in language.identify_language(docs, {}).collect()} == {"und"}
 
 
+def test_language_of_a_very_long_text(spark):
+    draw = random.Random(3)
+    # Two made-up languages of 1,000 words each.
+    words = {lang: ["".join(draw.choices(letters, k=draw.randint(3, 9))) for _ in range(1000)] for lang, letters in (("xa", "abdeiklnorst"), ("xb", "acefghimnouz"))}
+    learn = [(" ".join(draw.choices(w, k=1500)), lang) for lang, w in words.items() for _ in range(12)]
+    dictionaries = language.learn_dictionaries(spark.createDataFrame(learn, "text string, lang string"))
+    texts = [(" ".join(draw.choices(w, k=500_000)), lang) for lang, w in words.items()]
+    found = language.identify_language(spark.createDataFrame(texts, "text string, lang string"), dictionaries)
+    assert [(r["lang_pred"], r["accepted"]) for r in found.select("lang_pred", "accepted").collect()] == [("xa", True), ("xb", True)]
+
+
 def test_pair_encoding_equals_the_library(spark):
     path = tokenizer_file("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
