@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 #: Bytes of training text in a language's dictionary.
 DICTIONARY_BYTES = 100_000
-#: Training texts read per language, picked by hash; longer texts than this many characters are passed over.
+#: Training texts read per language, picked by hash; of texts longer than this many characters, which come
+#: last, as many are read up to there.
 TRAINING_TEXTS = 200
 TRAINING_TEXT_CHARS = 20_000
 COMPRESSION_LEVEL = 6
@@ -40,20 +41,24 @@ def learn_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: st
     """Raw-content dictionary of every language in ``lang_col``.
 
     Reads at most ``TRAINING_TEXTS`` different texts a language, those of
-    smallest hash, whatever the size of the table. Rows without a text or a
+    smallest hash, whatever the size of the table. Where they do not fill the
+    dictionary, the beginnings of as many longer texts follow. Rows without a text or a
     language are ignored. Without any labelled text the result is empty.
     """
+    key = ["lang", "long", "hash"]
     texts = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(
-        F.col("lang").isNotNull() & (F.length("text") <= TRAINING_TEXT_CHARS)
+        F.col("lang").isNotNull() & F.col("text").isNotNull()
     )
-    texts = texts.withColumn("hash", F.xxhash64("text"))
-    # At most TRAINING_TEXTS rows a language: small enough to send to every task.
-    first = Window.partitionBy("lang").orderBy("hash")
+    texts = texts.select(
+        "lang", F.substring("text", 1, TRAINING_TEXT_CHARS).alias("text"), (F.length("text") > TRAINING_TEXT_CHARS).alias("long"), F.xxhash64("text").alias("hash")
+    )
+    # At most twice TRAINING_TEXTS rows a language: small enough to send to every task.
+    first = Window.partitionBy("lang", "long").orderBy("hash")
     picked = (
-        texts.select("lang", "hash").distinct().withColumn("n", F.row_number().over(first)).where(F.col("n") <= TRAINING_TEXTS).drop("n")
+        texts.select(*key).distinct().withColumn("n", F.row_number().over(first)).where(F.col("n") <= TRAINING_TEXTS).drop("n")
     )
     content: dict[str, bytes] = {}
-    for row in texts.join(F.broadcast(picked), ["lang", "hash"]).dropDuplicates(["lang", "hash"]).orderBy("lang", "hash").toLocalIterator():
+    for row in texts.join(F.broadcast(picked), key).dropDuplicates(key).orderBy(*key).toLocalIterator():
         known = content.get(row["lang"], b"")
         if len(known) < DICTIONARY_BYTES:
             content[row["lang"]] = known + letters_only(row["text"]) + b" "

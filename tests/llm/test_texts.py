@@ -51,6 +51,14 @@ def test_language_of_a_very_long_text(spark):
     assert [(r["lang_pred"], r["accepted"]) for r in found.select("lang_pred", "accepted").collect()] == [("xa", True), ("xb", True)]
 
 
+def test_learns_from_long_texts_where_short_ones_do_not_suffice(spark):
+    book = mixed_words(GERMAN, 6000, 1)
+    learn = [(book, "de"), (mixed_words(ENGLISH, 200, 2), "en"), (mixed_words(GERMAN, 6000, 3), "en")]
+    dictionaries = language.learn_dictionaries(spark.createDataFrame(learn, "text string, lang string"))
+    assert dictionaries["de"] == language.letters_only(book[: language.TRAINING_TEXT_CHARS]) + b" "
+    assert dictionaries["en"].startswith(language.letters_only(learn[1][0]) + b" ")
+
+
 def test_pair_encoding_equals_the_library(spark):
     path = tokenizer_file("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
