@@ -16,6 +16,7 @@ from metrolens.llm import (
     digest_index,
     impact_search,
     language,
+    minhash,
     mixture,
     personal_data,
     sharding,
@@ -133,3 +134,8 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def minhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of every document among those that share most of their five-word shingles."""
+    return minhash.near_duplicates(_table(spark, data_dir, "documents"))
