@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metrolens.llm.components import connected_components
@@ -22,13 +22,15 @@ BANDS, BAND_ROWS = 50, 10
 SAMPLES = BANDS * BAND_ROWS
 SKETCH_BITS = 1024
 #: Standard deviations by which a sketch may be off before a pair is given up.
-SKETCH_SLACK = 6
+SKETCH_SLACK = 5
 
 _RANDOM = np.random.default_rng(11)
 _FACTORS = _RANDOM.integers(0, 2**31, SAMPLES, np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _RANDOM.integers(0, 2**32, SAMPLES, np.uint32)
 _SALTS = _RANDOM.integers(0, 2**64, SAMPLES, np.uint64)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+#: Bits of the map that tells which texts are compared; it takes a few megabytes.
+MARKS = 1 << 24
 #: Shingles hashed at once.
 CHUNK = 256
 
@@ -107,62 +109,110 @@ def _signatures(docs: DataFrame) -> DataFrame:
     return stored(docs.mapInPandas(signed, schema).withColumn("node", F.monotonically_increasing_id()), "minhash")
 
 
-def _sketched(pairs: DataFrame, percent: int, left: str = "left", right: str = "right") -> DataFrame:
-    """Pairs whose set sizes and sketches allow the wanted similarity."""
-    x, y = F.col(f"{left}.sketch"), F.col(f"{right}.sketch")
-    differing = sum(F.bit_count(x[i].bitwiseXOR(y[i])) for i in range(SKETCH_BITS // 64))
-    sizes = F.col(f"{left}.size"), F.col(f"{right}.size")
-    return pairs.where((F.least(*sizes) * 100 >= F.greatest(*sizes) * percent) & (differing <= largest_difference(percent)))
+def _differing(left: Column, right: Column) -> Column:
+    """Number of bits in which two sketches differ."""
+    return sum(F.bit_count(left["sketch"][i].bitwiseXOR(right["sketch"][i])) for i in range(SKETCH_BITS // 64))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` that are similar enough by their whole shingle sets."""
+def _may_be_similar(left: Column, right: Column, percent: int) -> Column:
+    """Whether two sets can be similar enough by their sizes and sketches."""
+    sizes = left["size"], right["size"]
+    return (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent) & (_differing(left, right) <= largest_difference(percent))
+
+
+def _are_similar(left: Column, right: Column, percent: int) -> Column:
+    """Whether two whole shingle sets are similar enough."""
+    common = F.size(F.array_intersect(left, right))
+    return common * 100 >= (F.size(left) + F.size(right) - common) * percent
+
+
+def _marked(docs: DataFrame, named: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose text hash may be named, by a bitmap of ``MARKS`` bits that every task holds.
+
+    Most other texts so stay out of the join that follows. The bitmap's size
+    doesn't depend on the data.
+    """
+
+    def place(text_hash: str) -> tuple[Column, Column]:
+        mark = F.pmod(F.col(text_hash), F.lit(MARKS))
+        return F.floor(mark / 64), (mark % 64).cast("int")
+
+    word, bit = place("named_hash")
+    marks = named.select(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("bits"))
+    marks = marks.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    word, bit = place("text_hash")
+    return docs.join(F.broadcast(marks), word == F.col("word")).where(F.getbit("bits", bit) == 1).drop("word", "bits")
+
+
+def _whole_sets(nodes: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Shingles of the texts that ``nodes`` names, read once more."""
 
     def shingled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"node": batch["node"], "shingles": [shingle_set(t).view(np.int64) for t in batch["text"]]})
 
-    pairs = checkpointed(pairs)
-    asked = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    named = sets.join(asked, "node").select("node", F.col("id").alias("named_id"), F.col("text_hash").alias("named_hash"))
+    named = sets.join(nodes, "node", "left_semi").select("node", F.col("id").alias("named_id"), F.col("text_hash").alias("named_hash"))
+    named = stored(named, "compared-texts")
     same = F.col("id").eqNullSafe(F.col("named_id")) & (F.col("text_hash") == F.col("named_hash"))
-    texts = docs.join(named, same).select("node", "text").dropDuplicates(["node"])
-    whole = stored(texts.mapInPandas(shingled, "node long, shingles array<long>"), "shingles")
-    of_a = whole.select(F.col("node").alias("a"), F.col("shingles").alias("a_set"))
-    of_b = whole.select(F.col("node").alias("b"), F.col("shingles").alias("b_set"))
-    common = F.size(F.array_intersect("a_set", "b_set"))
-    union = F.size("a_set") + F.size("b_set") - common
-    return checkpointed(pairs.join(of_a, "a").join(of_b, "b").where(common * 100 >= union * percent).select("a", "b"))
+    texts = _marked(docs, named).join(named, same).select("node", "text").dropDuplicates(["node"])
+    return stored(texts.mapInPandas(shingled, "node long, shingles array<long>"), "shingles")
+
+
+def _confirmed(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` that are similar enough by their whole shingle sets."""
+    of_a = shingles.select(F.col("node").alias("a"), F.col("shingles").alias("a_set"))
+    of_b = shingles.select(F.col("node").alias("b"), F.col("shingles").alias("b_set"))
+    near = pairs.join(of_a, "a").join(of_b, "b").where(_are_similar(F.col("a_set"), F.col("b_set"), percent))
+    return checkpointed(near.select("a", "b"))
+
+
+def _star_links(stars: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links that join a large group of near copies with about one comparison per member.
+
+    Every row is compared with the most similar row it shares a band with, then
+    the groups so found by the most similar pair between any two of them.
+    """
+    nearest = stars.groupBy("a").agg(F.min(F.struct("differing", "b")).alias("best")).select("a", "best.b")
+    links = _confirmed(nearest, shingles, percent)
+    roots = checkpointed(connected_components(links))
+    for end in "ab":
+        stars = stars.join(roots.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root")), end, "left")
+    groups = F.coalesce("a_root", "a"), F.coalesce("b_root", "b")
+    apart = stars.select("a", "b", "differing", F.least(*groups).alias("low"), F.greatest(*groups).alias("high")).where("low < high")
+    between = apart.groupBy("low", "high").agg(F.min(F.struct("differing", "a", "b")).alias("best")).select("best.a", "best.b")
+    return links.union(_confirmed(between, shingles, percent))
 
 
 def similar_links(docs: DataFrame, sets: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Links ``a``, ``b`` that join all of ``sets`` with at least ``percent`` of common shingles.
 
-    Rows that share a band are compared with the smallest one of it first. Once
-    these links are confirmed, only pairs that they leave in different
-    components are compared, so a large group of near copies costs as many
-    pairs as it has members.
+    Rows that share a band are compared with the smallest one of it first. Then
+    all rows of a band are compared that these links leave in different
+    components. That join carries the whole sets and so gives links only, never
+    the pairs of a group; sizes and sketches spare it most comparisons of sets.
     """
     facts = sets.select("node", F.struct("size", "sketch").alias("facts"))
     keyed = sets.select("node", F.explode("keys").alias("key"))
     bands = keyed.groupBy("key").agg(F.min("node").alias("pivot"), F.count("*").alias("rows")).where("rows > 1").drop("rows")
     shared = stored(keyed.join(bands, "key"), "shared-bands")
+    shingles = _whole_sets(shared.select("node").distinct(), docs, sets)
 
-    stars = shared.where("node != pivot").select("node", "pivot").distinct()
-    stars = stars.join(facts.withColumnRenamed("facts", "left"), "node").join(
-        facts.select(F.col("node").alias("pivot"), F.col("facts").alias("right")), "pivot"
-    )
-    links = _confirmed(_sketched(stars, percent).select(F.col("node").alias("a"), F.col("pivot").alias("b")), docs, sets, percent)
+    left, right = F.col("left"), F.col("right")
+    met = shared.where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
+    met = met.join(facts.toDF("a", "left"), "a").join(facts.toDF("b", "right"), "b").where(_may_be_similar(left, right, percent))
+    links = _star_links(stored(met.select("a", "b", _differing(left, right).alias("differing")), "stars"), shingles, percent)
 
     roots = connected_components(links)
     placed = shared.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
     open_keys = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-    rest = stored(placed.join(open_keys, "key").join(facts, "node"), "open-bands")
-    left = rest.select("key", F.col("node").alias("a"), F.col("root").alias("a_root"), F.col("facts").alias("left"))
-    right = rest.select("key", F.col("node").alias("b"), F.col("root").alias("b_root"), F.col("facts").alias("right"))
-    across = left.join(right, "key").where("a < b and a_root != b_root")
-    more = _confirmed(_sketched(across, percent).select("a", "b").distinct(), docs, sets, percent)
-    return links.union(more)
+    rest = stored(placed.join(open_keys, "key").join(facts, "node").join(shingles, "node"), "open-bands")
+    across = rest.select("key", *(F.col(c).alias(f"a_{c}") for c in rest.columns if c != "key")).join(rest, "key").where(
+        (F.col("a_node") < F.col("node"))
+        & (F.col("a_root") != F.col("root"))
+        & _may_be_similar(F.col("a_facts"), F.col("facts"), percent)
+        & _are_similar(F.col("a_shingles"), F.col("shingles"), percent)
+    )
+    return links.union(across.select(F.col("a_node").alias("a"), F.col("node").alias("b")))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = SIMILAR_PERCENT) -> DataFrame:
