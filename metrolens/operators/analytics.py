@@ -7,6 +7,7 @@ aggregated rows (one per borough, zone, hour or weekday), never over trips.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -89,6 +90,32 @@ def top_zones_by_revenue(fact: DataFrame, k: int = 10) -> DataFrame:
     return _ranked(top, "revenue", "PU_zone")
 
 
+def revenue_dashboard(fact: DataFrame, k: int = 10) -> DataFrame:
+    """All reports of the revenue dashboard in long form: ``report``, ``item``, ``trips``, ``revenue``, ``avg_check``.
+
+    'total' has the item 'all', also without trips; 'hour' has the hours
+    present, 'borough' the named boroughs and 'zone' the ``k`` zone names of
+    largest revenue. ``avg_check`` is the plain mean over fact rows.
+    """
+    measures = [
+        F.coalesce(F.sum("trips_count"), F.lit(0)).alias("trips"),
+        F.sum("sum_revenue").alias("revenue"),
+        F.avg("avg_total_amount").alias("avg_check"),
+    ]
+
+    def report(name: str, rows: DataFrame) -> DataFrame:
+        return rows.select(F.lit(name).alias("report"), "item", "trips", "revenue", "avg_check")
+
+    def by(column: str) -> DataFrame:
+        named = fact.where(F.col(column).isNotNull())
+        return named.groupBy(F.col(column).cast("string").alias("item")).agg(*measures)
+
+    zones = by("PU_zone").orderBy(F.desc("revenue"), "item").limit(k)
+    total = fact.agg(*measures).withColumn("item", F.lit("all"))
+    parts = {"hour": by("pickup_hour"), "borough": by("PU_borough"), "zone": zones}
+    return reduce(DataFrame.union, (report(name, rows) for name, rows in parts.items()), report("total", total))
+
+
 def demand_kpis(hist: DataFrame, start: str | dt.date | None = None, end: str | dt.date | None = None) -> DataFrame:
     """Total trips, mean trips per observed (date, hour) slot, and distinct non-null zones.
 

@@ -8,6 +8,9 @@ order, written with Spark's higher-order array functions (no Python worker).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -149,6 +152,57 @@ def with_best_pose(boxes: DataFrame, pose_counts: DataFrame) -> DataFrame:
     return joined.withColumns({"n_poses": F.coalesce(F.size("_poses"), F.lit(0)), "best": F.array_max(overlaps)}).drop("_poses")
 
 
+def score_thresholds(
+    boxes: DataFrame,
+    pose_counts: DataFrame,
+    confs: Sequence[float],
+    ious: Sequence[float],
+    min_boxes: Sequence[int],
+    agree_iou: float = 0.3,
+    min_kpts: int = 2,
+    max_det: int = 1000,
+) -> DataFrame:
+    """Score every combination of detector thresholds against the pose model's people.
+
+    People are the poses with ``min_kpts`` good keypoints; only frames that show
+    one take part. A person box and a pose agree from ``agree_iou`` on. Returns
+    one row per setting: ``boxes``, ``poses``, ``precision`` (boxes that agree with
+    any pose), ``recall`` (poses that agree with any box), ``f1``, and ``best``, true
+    for the greatest f1, then the lowest ``conf``, ``iou`` and ``min_box``.
+
+    A box can only be suppressed by boxes of higher score, so suppression runs
+    once per overlap limit, at the lowest score; other settings filter its result.
+    """
+    people = pose_counts.where(F.col("good_kpts") >= min_kpts)
+    of_frame = people.groupBy(*FRAME_KEY).agg(F.collect_list(F.struct("pose_idx", "x1", "y1", "x2", "y2")).alias("_poses"))
+    confident = confident_boxes(boxes, min(confs))
+    kept = [person_boxes(non_max_suppression(confident, iou, max_det), min(min_boxes)).withColumn("iou", F.lit(iou)) for iou in ious]
+    corners = tuple(F.col(c) for c in ("x1", "y1", "x2", "y2"))
+    agreeing = F.filter("_poses", lambda pose: box_iou(corners, _corners(pose)) >= agree_iou)
+    settings = F.array(*(F.struct(F.lit(c).alias("conf"), F.lit(m).alias("min_box")) for c in confs for m in min_boxes))
+    side = F.least(F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1"))
+    judged = reduce(DataFrame.union, kept).join(of_frame, FRAME_KEY).select(
+        *FRAME_KEY,
+        "iou",
+        F.transform(agreeing, lambda pose: pose["pose_idx"]).alias("agrees"),
+        F.explode(F.filter(settings, lambda s: (F.col("conf") > s["conf"]) & (side >= s["min_box"]))).alias("setting"),
+    )
+    key = ["conf", "iou", "min_box"]
+    judged = judged.select(*FRAME_KEY, "iou", "agrees", "setting.*")
+    found = judged.select(*FRAME_KEY, *key, F.explode("agrees")).distinct().groupBy(*key).agg(F.count("*").alias("found"))
+    counts = judged.groupBy(*key).agg(F.count("*").alias("boxes"), F.count_if(F.size("agrees") > 0).alias("right"))
+    every = boxes.sparkSession.createDataFrame([(c, i, m) for c in confs for i in ious for m in min_boxes], "conf double, iou double, min_box int")
+    scored = every.join(counts, key, "left").join(found, key, "left").na.fill(0).crossJoin(people.agg(F.count("*").alias("poses")))
+
+    def share(part: Column, whole: Column) -> Column:
+        return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+
+    scored = scored.withColumns({"precision": share(F.col("right"), F.col("boxes")), "recall": share(F.col("found"), F.col("poses"))})
+    scored = scored.withColumn("f1", share(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")))
+    first = F.row_number().over(Window.orderBy(F.desc("f1"), *key)) == 1
+    return scored.select(*key, "boxes", "poses", "precision", "recall", "f1", first.alias("best"))
+
+
 OUTCOMES_KEPT = ("confident", "no_pose", "confirmed")
 OUTCOMES_DROPPED = ("low_iou", "few_keypoints")
 

@@ -7,7 +7,7 @@ A series is (PU_borough, PU_zone, pickup_hour) with at most one row a day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metrolens.functions.calendar import hour_timestamp
@@ -32,22 +32,23 @@ FACT_INPUT_COLUMNS = [
     "is_airport_dropoff",
 ]
 
-FACT_COLUMNS = [
-    "pickup_date",
-    "pickup_hour",
-    "pickup_dow",
-    "PU_borough",
-    "PU_zone",
-    "is_weekend",
-    "trips_count",
-    "avg_duration_min",
-    "avg_speed_mph",
-    "avg_total_amount",
-    "sum_revenue",
-    "avg_trip_distance",
-    "airport_pickups_count",
-    "airport_dropoffs_count",
-]
+FACT_TYPES = {
+    "pickup_date": "date",
+    "pickup_hour": "int",
+    "pickup_dow": "int",
+    "PU_borough": "string",
+    "PU_zone": "string",
+    "is_weekend": "int",
+    "trips_count": "bigint",
+    "avg_duration_min": "double",
+    "avg_speed_mph": "double",
+    "avg_total_amount": "double",
+    "sum_revenue": "double",
+    "avg_trip_distance": "double",
+    "airport_pickups_count": "bigint",
+    "airport_dropoffs_count": "bigint",
+}
+FACT_COLUMNS = list(FACT_TYPES)
 
 MART_COLUMNS = [
     "pickup_ts",
@@ -95,6 +96,44 @@ def build_hourly_fact(features: DataFrame) -> DataFrame:
     )
 
 
+#: Columns that tell the groups of the fact mart apart; the last two follow from the date.
+FACT_GROUP = [*FACT_KEY, "pickup_dow", "is_weekend"]
+SUMMED = ["trip_duration_min", "trip_speed_mph", "total_amount", "trip_distance"]
+
+
+def sum_trips(features: DataFrame, *parts: str) -> DataFrame:
+    """Trip counts and sums per group of the fact mart, kept apart by ``parts``.
+
+    ``merge_sums`` makes the mart from them, so that a part can be added or
+    replaced without reading the trips of all others again.
+    """
+    return features.groupBy(*parts, *FACT_GROUP).agg(
+        F.count("*").alias("trips_count"),
+        *(F.sum(c).alias(c) for c in SUMMED),
+        F.sum("is_airport_pickup").alias("airport_pickups_count"),
+        F.sum("is_airport_dropoff").alias("airport_dropoffs_count"),
+    )
+
+
+def merge_sums(sums: DataFrame) -> DataFrame:
+    """The fact mart of all trips behind some ``sum_trips``."""
+    counts = ["trips_count", "airport_pickups_count", "airport_dropoffs_count"]
+    merged = sums.groupBy(*FACT_GROUP).agg(*(F.sum(c).alias(c) for c in (*counts, *SUMMED)))
+
+    def mean(name: str) -> Column:
+        return round_money(F.col(name) / F.col("trips_count"))
+
+    return merged.withColumns(
+        {
+            "avg_duration_min": mean("trip_duration_min"),
+            "avg_speed_mph": mean("trip_speed_mph"),
+            "avg_total_amount": mean("total_amount"),
+            "sum_revenue": round_money(F.col("total_amount")),
+            "avg_trip_distance": mean("trip_distance"),
+        }
+    ).select(*FACT_COLUMNS)
+
+
 def add_lags(fact: DataFrame, offsets: tuple[int, ...] = (1, 7), value: str = "trips_count") -> DataFrame:
     """``trips_lag_<n>d``: the count ``n`` rows earlier in the series, whatever the gap in days."""
     w = Window.partitionBy(*SERIES_KEY).orderBy("pickup_date")

@@ -69,6 +69,14 @@ def box_pose_iou(spark: SparkSession, data_dir: str) -> DataFrame:
     return det.box_pose_iou(person_boxes(spark, data_dir), pose_keypoint_counts(spark, data_dir))
 
 
+def tune_detection_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every combination of the documented thresholds, scored against the pose model's people."""
+    confs, ious, min_boxes = (sorted(set(values)) for values in zip(*SETTINGS.values()))
+    return det.score_thresholds(
+        load_boxes(spark, data_dir), pose_keypoint_counts(spark, data_dir), confs, ious, min_boxes, POSE_IOU, MIN_KPTS, MAX_DET
+    )
+
+
 def validate_with_pose(spark: SparkSession, data_dir: str) -> DataFrame:
     return det.validate_with_pose(
         person_boxes(spark, data_dir), pose_keypoint_counts(spark, data_dir), SKIP_CONF, POSE_IOU, MIN_KPTS

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from metrolens.operators import ingest
 from metrolens.sources import schemas, tables
@@ -28,6 +29,21 @@ def pending_month_files(spark: SparkSession, data_dir: str, n: int = 6, base_url
     return ingest.pending_files(latest_months(spark, data_dir, n), trips, base_url)
 
 
+def load_reference_files(spark: SparkSession, zone_lookup: str, zone_centroids: str, store: str) -> DataFrame:
+    """Load the zone lookup and the centroids from their CSV files and store what was read.
+
+    Malformed lines go to a folder of their own under ``store``. Returns all
+    records by ``file``; a malformed line has nulls in all other columns.
+    """
+    zones = tables.read_zone_lookup(spark, zone_lookup).withColumn("file", F.lit("zone_lookup"))
+    places = tables.read_centroids(spark, zone_centroids).withColumn("file", F.lit("zone_centroids"))
+    read = zones.unionByName(places.withColumnRenamed("PU_zone", "Zone"), allowMissingColumns=True)
+    columns = ["file", "LocationID", "Borough", "Zone", "service_zone", "lat", "lon", tables.BAD_LINE]
+    split = read.select(*columns, F.col(tables.BAD_LINE).isNotNull().alias("malformed"))
+    tables.write_parquet(split, store, partition_by=["malformed"])
+    return spark.read.schema(split.schema).parquet(store).select(*columns)
+
+
 _MONTHS = (
     "SELECT DISTINCT m AS month FROM (SELECT unnest(regexp_extract_all(html, 'yellow_tripdata_(\\d{4}-\\d{2})\\.parquet', 1)) AS m "
     "FROM listing_pages) WHERE CAST(substr(m, 6, 2) AS INTEGER) BETWEEN 1 AND 12"

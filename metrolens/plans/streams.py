@@ -1,4 +1,4 @@
-"""Streaming forms of the fact mart and of person-box validation, run over a data folder.
+"""Streaming forms of the fact mart, of forecast errors and of person-box validation, run over a data folder.
 
 Each function runs its stream with an available-now trigger over the table
 files of ``data_dir``, then returns what the stream stored. Progress and
@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from metrolens.plans.etl import load_zones, store_folder
+from metrolens.plans.evaluation import load_forecasts
 from metrolens.sources.tables import table_path
+from metrolens.streaming import error_metrics as error_stream
 from metrolens.streaming import hourly_fact as fact_stream
 from metrolens.streaming import person_boxes as box_stream
 
@@ -42,3 +44,13 @@ def streaming_person_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return box_stream.read_kept(spark, store)
+
+
+def streaming_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error metrics of every stored forecast run as kept by the trip stream; equals ``run_error_metrics``."""
+    store = store_folder(spark, "streaming-error-metrics", data_dir)
+    query = error_stream.start_error_metrics_stream(
+        spark, table_path(data_dir, "trips"), load_zones(spark, data_dir), load_forecasts(spark, data_dir), store
+    )
+    query.awaitTermination()
+    return error_stream.read_error_metrics(spark, store)

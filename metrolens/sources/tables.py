@@ -7,16 +7,18 @@ columns the job does not know about pass through.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from urllib.parse import quote, unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metrolens.sources import schemas
+from metrolens.sources.footers import file_layouts
 
 
 def require_columns(
@@ -99,6 +101,45 @@ def store(df: DataFrame, path: str) -> DataFrame:
 
 
 ROW_POSITION = "_row_position"
+PATTERN_CHARACTERS = re.compile(r"[*?{}\[\]\\]")
+
+
+def _literal(file: str) -> str:
+    """An input file's location as a path that stands for that file alone."""
+    return PATTERN_CHARACTERS.sub(r"\\\g<0>", unquote(file))
+
+
+def read_layouts(spark: SparkSession, path: str) -> list[DataFrame]:
+    """The Parquet files under ``path``, one DataFrame for all files of a layout.
+
+    Layouts are learnt from the footers in one job, however many files there
+    are. Folder names such as ``source_month=2024-01`` below ``path``, or below
+    its part without patterns, give columns.
+    """
+    pattern = PATTERN_CHARACTERS.search(path)
+    base = path[: pattern.start()].rpartition("/")[0] if pattern else path
+    whole = (spark.read.option("basePath", base) if pattern else spark.read).parquet(path)
+    files = whole.inputFiles()
+    if len(files) < 2:
+        return [whole]
+    layouts = group_by_layout(file_layouts(spark, files))
+    return [whole] if len(layouts) < 2 else [spark.read.option("basePath", base).parquet(*paths) for paths in layouts]
+
+
+def group_by_layout(footers: DataFrame) -> list[list[str]]:
+    """Paths of the files of each layout, from the result of ``file_layouts``."""
+    layouts: dict[str, list[str]] = {}
+    for row in footers.select("file", "layout").collect():
+        layouts.setdefault(row["layout"], []).append(_literal(row["file"]))
+    return [layouts[layout] for layout in sorted(layouts)]
+
+
+def _place_in_table(path: str) -> Column:
+    """Hash of a row's file, named from the table's folder on, and of its place in that file."""
+    folder = quote(PATTERN_CHARACTERS.split(path)[0].rstrip("/").rpartition("/")[2])
+    file = F.col("_metadata.file_path")
+    below = F.when(file.contains(f"/{folder}/"), F.substring_index(file, f"/{folder}/", -1)).otherwise(F.col("_metadata.file_name"))
+    return F.xxhash64(below, "_metadata.row_index")
 
 
 def read_trips(spark: SparkSession, path: str, positions: bool = False) -> DataFrame:
@@ -110,17 +151,9 @@ def read_trips(spark: SparkSession, path: str, positions: bool = False) -> DataF
     required column. With ``positions``, ``ROW_POSITION`` tells rows apart by
     file and place in it.
     """
-    whole = read_parquet(spark, path)
-    files = whole.inputFiles()
-    layouts: dict[str, list[str]] = {}
-    if len(files) > 1:
-        with ThreadPoolExecutor(max_workers=16) as pool:
-            for file, layout in zip(files, pool.map(lambda f: read_parquet(spark, f).schema.simpleString(), files)):
-                layouts.setdefault(layout, []).append(file)
-    parts = [whole] if len(layouts) < 2 else [spark.read.parquet(*layouts[layout]) for layout in sorted(layouts)]
+    parts = read_layouts(spark, path)
     if positions:
-        place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-        parts = [part.select("*", place.alias(ROW_POSITION)) for part in parts]
+        parts = [part.select("*", _place_in_table(path).alias(ROW_POSITION)) for part in parts]
     conformed = [conform(part, schemas.TRIP_COLUMNS, schemas.TRIP_REQUIRED) for part in parts]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), conformed)
 
@@ -133,10 +166,48 @@ def read_zones(spark: SparkSession, path: str) -> DataFrame:
     return conform(read_parquet(spark, path), schemas.ZONE_COLUMNS, ["LocationID"], ZONE_ALIASES)
 
 
+BAD_LINE = "bad_line"
+#: Quotes are doubled inside quotes and outer spaces belong to a value, when written and when read.
+CSV_FORMAT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+CENTROID_COLUMNS = {"PU_zone": T.StringType(), "lat": T.DoubleType(), "lon": T.DoubleType()}
+CENTROID_ALIASES = {"PU_zone": ("zone",), "lat": ("latitude",), "lon": ("lng", "longitude")}
+
+
+def read_csv_lookup(
+    spark: SparkSession, path: str, columns: Mapping[str, T.DataType], aliases: Mapping[str, Iterable[str]] | None = None
+) -> DataFrame:
+    """A CSV lookup with a header: ``columns`` and ``BAD_LINE``, one row per record.
+
+    A record with too few or too many fields, or with text where a number
+    belongs, gives its line in ``BAD_LINE`` and nulls elsewhere. An empty field
+    is null, a quoted empty one is an empty text. Columns may be spelled in any
+    case or as in ``aliases``; fails listing those that are missing. Store the
+    result before picking columns from it: Spark only checks the fields it reads.
+    """
+    # With a null mark that no text has, quoted empty fields are not taken for nulls.
+    reader = spark.read.options(**CSV_FORMAT, multiLine=True, nullValue="\u0000", columnNameOfCorruptRecord=BAD_LINE)
+    header = reader.csv(path).limit(0)
+    wanted = require_columns(header, columns, aliases).columns
+    fields = [T.StructField(f"field{i}", columns.get(name, T.StringType())) for i, name in enumerate(wanted)]
+    records = reader.schema(T.StructType([*fields, T.StructField(BAD_LINE, T.StringType())])).csv(path)
+    good = F.col(BAD_LINE).isNull()
+    return records.select(*(F.when(good, F.col(f"field{wanted.index(name)}")).alias(name) for name in columns), BAD_LINE)
+
+
 def read_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
-    """Zone lookup from a CSV file with a header row."""
-    raw = spark.read.option("header", True).csv(path)
-    return conform(raw, schemas.ZONE_COLUMNS, ["LocationID"], ZONE_ALIASES)
+    """Zone lookup from a CSV file, malformed lines in ``BAD_LINE``."""
+    return read_csv_lookup(spark, path, schemas.ZONE_COLUMNS, ZONE_ALIASES)
+
+
+def read_centroids(spark: SparkSession, path: str) -> DataFrame:
+    """Zone centroids from a CSV file, malformed lines in ``BAD_LINE``."""
+    return read_csv_lookup(spark, path, CENTROID_COLUMNS, CENTROID_ALIASES)
 
 
 def read_shapes(spark: SparkSession, path: str) -> DataFrame:
@@ -195,36 +266,6 @@ def read_geojson_shapes(spark: SparkSession, path: str, id_property: str = "Loca
     )
 
 
-def read_centroids(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    """Zone centroids from the first of ``paths`` that can be read.
-
-    Columns named ``pu_zone``, ``latitude``/``lat`` and ``lng``/``longitude``/``lon``
-    (any case; ``lng`` wins over ``longitude``) become ``PU_zone``, ``lat`` and
-    ``lon``. With no readable file the result is empty.
-    """
-    empty_schema = "PU_zone string, lat double, lon double"
-    for path in paths:
-        try:
-            raw = spark.read.option("header", True).csv(path)
-            raw.schema  # forces the listing, so a missing path fails here
-        except Exception:
-            continue
-        lower = {c.lower(): c for c in raw.columns}
-
-        def pick(*names: str) -> str | None:
-            return next((lower[n] for n in names if n in lower), None)
-
-        zone, lat, lon = pick("pu_zone", "zone"), pick("lat", "latitude"), pick("lng", "longitude", "lon")
-        if zone is None or lat is None or lon is None:
-            continue
-        return raw.select(
-            F.col(zone).alias("PU_zone"),
-            F.col(lat).cast("double").alias("lat"),
-            F.col(lon).cast("double").alias("lon"),
-        )
-    return spark.createDataFrame([], empty_schema)
-
-
 def write_parquet(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> None:
     """Replace the dataset at ``path``.
 
@@ -254,13 +295,7 @@ def append_partitions(df: DataFrame, path: str, partition_by: Iterable[str]) ->
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a UTF-8 CSV with a header row as one file in folder ``path``."""
-    (
-        df.coalesce(1)
-        .write.mode("overwrite")
-        .option("header", True)
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
+    df.coalesce(1).write.mode("overwrite").options(**CSV_FORMAT).csv(path)
 
 
 def read_jdbc(

@@ -49,27 +49,9 @@ def read_mart(spark: SparkSession, store: str) -> DataFrame:
     """The stored mart in the columns and types of the batch fact mart (empty before the first batch)."""
     stored = read_store(spark, mart_path(store), marts.FACT_KEY)
     if stored is None:
-        schema = ", ".join(f"{name} {dtype}" for name, dtype in FACT_TYPES.items())
+        schema = ", ".join(f"{name} {dtype}" for name, dtype in marts.FACT_TYPES.items())
         return spark.createDataFrame([], schema)
-    return stored.select(*[F.col(name).cast(dtype).alias(name) for name, dtype in FACT_TYPES.items()])
-
-
-FACT_TYPES = {
-    "pickup_date": "date",
-    "pickup_hour": "int",
-    "pickup_dow": "int",
-    "PU_borough": "string",
-    "PU_zone": "string",
-    "is_weekend": "int",
-    "trips_count": "bigint",
-    "avg_duration_min": "double",
-    "avg_speed_mph": "double",
-    "avg_total_amount": "double",
-    "sum_revenue": "double",
-    "avg_trip_distance": "double",
-    "airport_pickups_count": "bigint",
-    "airport_dropoffs_count": "bigint",
-}
+    return stored.select(*[F.col(name).cast(dtype).alias(name) for name, dtype in marts.FACT_TYPES.items()])
 
 
 def merge_changed_groups(store: str):

@@ -28,21 +28,26 @@ def add_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(f"{path}/batches/{BATCH}={batch_id}")
 
 
-def _newest(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame | None:
-    """Present rows of every key with the batch they come from, or None when nothing was stored."""
+def _newest(spark: SparkSession, path: str, key: Sequence[str], before: int | None = None) -> DataFrame | None:
+    """Newest rows of every key, of those stored ``before`` a batch, with their batch; None when nothing was stored."""
     if not exists(spark, f"{path}/batches"):
         return None
     rows = spark.read.parquet(f"{path}/batches").withColumn(BATCH, F.col(BATCH).cast("long"))
     if exists(spark, f"{path}/compacted"):
         last = spark.read.parquet(f"{path}/compacted").agg(F.max_by(F.struct("upto", "folder"), "upto")).first()[0]
         rows = spark.read.parquet(f"{path}/{last['folder']}").unionByName(rows.where(F.col(BATCH) > last["upto"]))
+    if before is not None:
+        rows = rows.where(F.col(BATCH) < before)
     newest = F.max(BATCH).over(Window.partitionBy(*key))
     return rows.withColumn("_newest", newest).where(F.col(BATCH) == F.col("_newest")).drop("_newest")
 
 
-def read_store(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame | None:
-    """Present rows of every key, or None when nothing was stored yet; a null in a key is a value like any other."""
-    rows = _newest(spark, path, key)
+def read_store(spark: SparkSession, path: str, key: Sequence[str], before: int | None = None) -> DataFrame | None:
+    """Present rows of every key, or None when nothing was stored yet; a null in a key is a value like any other.
+
+    With ``before``, the rows as they were when that micro-batch began.
+    """
+    rows = _newest(spark, path, key, before)
     return None if rows is None else rows.drop(BATCH)
 
 
