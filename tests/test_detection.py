@@ -166,3 +166,21 @@ def test_detection_settings_add_up(spark, sf0001):
         assert default.rejected == sum(own.get(o, 0) for o in det.OUTCOMES_DROPPED)
         assert default.confirmed == own.get("confirmed", 0) and default.frames == kept_frames.get(video, 0)
         assert found["crowd", video].people <= default.people
+
+
+def test_threshold_scores_equal_separate_runs(spark, sf0001):
+    """Each setting is run on its own here, from the raw boxes on."""
+    boxes, poses = plan.load_boxes(spark, sf0001), plan.pose_keypoint_counts(spark, sf0001)
+    people = poses.where("good_kpts >= 2").cache()
+    frames = people.select(*det.FRAME_KEY).distinct()
+    found = plan.tune_detection_thresholds(spark, sf0001).collect()
+    assert len(found) == 12
+    assert [r.best for r in sorted(found, key=lambda r: (-r.f1, r.conf, r.iou, r.min_box))] == [True] + [False] * 11
+    for row in found[::3]:
+        kept = det.person_boxes(det.non_max_suppression(det.confident_boxes(boxes, row.conf), row.iou), row.min_box)
+        kept = kept.join(frames, det.FRAME_KEY, "left_semi")
+        agree = det.box_pose_iou(kept, people).where("iou >= 0.3").cache()
+        total = kept.count()
+        assert (row.boxes, row.poses) == (total, people.count())
+        assert row.precision == pytest.approx(agree.select(*det.FRAME_KEY, "box_idx").distinct().count() / total)
+        assert row.recall == pytest.approx(agree.select(*det.FRAME_KEY, "pose_idx").distinct().count() / row.poses)
