@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 #: Vectors in an index block and queries scored against it at once.
 BLOCK_VECTORS = 4096
 BLOCK_QUERIES = 2048
-#: Largest size of a component; inner products of 100 such components fit a long.
-LARGEST_IMPACT = 1 << 28
+#: Components from this size on, in steps, raise an error, as do scores that a long can't hold.
+LARGEST_IMPACT = 1 << 62
 #: Candidates left for each wanted result at which exact scoring costs less than another segment.
 RESCORED_PER_RESULT = 16
 
@@ -22,12 +22,17 @@ RESCORED_PER_RESULT = 16
 def quantised(vector: F.Column, steps: int) -> F.Column:
     """Components as whole numbers of ``1/steps``, rounded down.
 
-    Null where the vector is null or has a component that is null, not finite
-    or beyond ``LARGEST_IMPACT``.
+    Null where the vector is null or has a component that is null or not
+    finite. Fails on components of ``LARGEST_IMPACT`` steps or more.
     """
-    scaled = F.transform(vector, lambda x: F.floor(x.cast("double") * steps))
-    usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) * steps < LARGEST_IMPACT))
-    return F.when(F.coalesce(usable, F.lit(False)), scaled)
+
+    def impact(x: F.Column) -> F.Column:
+        scaled = x.cast("double") * steps
+        too_large = F.raise_error(F.lit("a vector component is too large for an exact score")).cast("long")
+        return F.when(F.abs(scaled) < LARGEST_IMPACT, F.floor(scaled)).otherwise(too_large)
+
+    usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) != float("inf")))
+    return F.when(F.coalesce(usable, F.lit(False)), F.transform(vector, impact))
 
 
 def build_index(vectors: DataFrame, id_col: str, impacts_col: str) -> DataFrame:
@@ -62,9 +67,9 @@ def build_index(vectors: DataFrame, id_col: str, impacts_col: str) -> DataFrame:
     )
 
 
-def _exact_type(largest: float) -> type:
-    """Narrowest number type that holds sums up to ``largest`` without rounding."""
-    return np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else np.int64
+def _sum_type(largest: float) -> tuple[type, float]:
+    """Narrowest number type for sums up to ``largest``, and how far rounding can put them off."""
+    return (np.float32, 0.0) if largest < 2**24 else (np.float64, 0.0 if largest < 2**53 else largest * 2**-40)
 
 
 def score_block(segments: pd.DataFrame, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, int, int]]:
@@ -84,20 +89,20 @@ def score_block(segments: pd.DataFrame, query_ids: np.ndarray, queries: np.ndarr
     whole = np.zeros((len(ids), width), np.int64)
     for member, dim, impact in postings:
         whole[member, dim] = impact
-    kind = _exact_type(float(np.abs(whole).max(initial=0)) * float(np.abs(queries).max(initial=0)) * width)
+    kind, rounding = _sum_type(float(np.abs(whole).max(initial=0)) * float(np.abs(queries).max(initial=0)) * width)
     q, wanted = queries.astype(kind), min(k, len(ids))
     lengths = np.sqrt((queries.astype(float) ** 2).sum(axis=1))
-    rest = (whole.astype(float) ** 2).sum(axis=1)
+    squares = [np.bincount(member, impact.astype(float) ** 2, len(ids)) for member, _, impact in postings]
+    rests = np.cumsum([np.zeros(len(ids)), *squares[:0:-1]], axis=0)[::-1]
     scores = np.zeros((len(queries), len(ids)), kind)
     own = query_ids[:, None] == ids
     possible = ~own
-    for member, dim, impact in postings:
+    for (member, dim, impact), rest in zip(postings, rests):
         part = np.zeros((len(ids), width), kind)
         part[member, dim] = impact
         scores += q @ part.T
-        rest = np.maximum(rest - np.bincount(member, impact.astype(float) ** 2, len(ids)), 0)
         # Rounding of the lengths must not tip a bound: one unit is more than it can be off.
-        slack = lengths[:, None] * np.sqrt(rest) * (1 + 1e-9) + 1
+        slack = lengths[:, None] * np.sqrt(rest) * (1 + 1e-9) + 1 + rounding
         if slack.mean() > 0.25 * np.abs(scores[:64]).max(initial=1):
             continue  # too much is open for any proof
         worst = np.where(own, -np.inf, scores - slack)
@@ -107,6 +112,8 @@ def score_block(segments: pd.DataFrame, query_ids: np.ndarray, queries: np.ndarr
             break
     row, column = np.nonzero(possible)
     exact = np.concatenate([np.einsum("ij,ij->i", queries[row[i : i + 65536]], whole[column[i : i + 65536]]) for i in range(0, len(row), 65536)] or [np.zeros(0, np.int64)])
+    if rounding and any(abs(queries[r].astype(float) @ whole[c]) >= 2**63 for r, c in zip(row, column)):
+        raise OverflowError("an inner product is too large for a long")
     order = np.lexsort((ids[column], -exact, row))
     row, column, exact = row[order], column[order], exact[order]
     place = np.arange(len(row)) - np.searchsorted(row, row)

@@ -30,8 +30,10 @@ FEATURES = 5
 FEATURE_SLOTS = 1 << 13
 TRAINING_STEPS = 150
 SHRINKAGE = 1e-3
-#: Words of a run that are tagged together; longer runs are cut there.
-LONGEST_RUN = 64
+#: Words of a run that make one example in training; texts are tagged in whole runs.
+EXAMPLE_WORDS = 64
+#: Words, padding included, that are tagged together.
+TAGGED_WORDS = 1 << 16
 
 Span = tuple[int, int, int]
 
@@ -60,7 +62,8 @@ def pattern_spans(text: str) -> list[Span]:
             spans.append((start, 0, end))
         at = text.find("@", max(at + 1, end))
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        parts = [part.lstrip("0") or "0" for part in m[0].split(".")]
+        if all(len(part) <= 3 and int(part) <= 255 for part in parts):
             spans.append((m.start(), 1, m.end()))
     for m in CARD.finditer(text):
         if len(m[0]) < 12:
@@ -103,7 +106,7 @@ def candidate_runs(text: str) -> Iterator[list[tuple[int, int, list[int]]]]:
         stop = match.end()
         while stop < len(text) and not text[stop].isspace():
             stop += 1
-        if run and (text[end:start].strip() or len(run) == LONGEST_RUN):
+        if run and text[end:start].strip():
             yield run
             run = []
         before, after = text[max(0, start - 30) : start].split(), text[stop : stop + 30].split()
@@ -123,9 +126,21 @@ class Tagger:
     move: np.ndarray
 
     def best_tags(self, runs: list[list[tuple[int, int, list[int]]]]) -> list[list[int]]:
+        """Most probable tags of each run; runs of like length are decoded together."""
+        tags: list[list[int]] = [[] for _ in runs]
+        group: list[int] = []
+        for number in sorted(range(len(runs)), key=lambda n: len(runs[n])):
+            if group and (len(group) + 1) * len(runs[number]) > TAGGED_WORDS:
+                for at, found in zip(group, self._decode([runs[n] for n in group])):
+                    tags[at] = found
+                group = []
+            group.append(number)
+        for at, found in zip(group, self._decode([runs[n] for n in group]) if group else []):
+            tags[at] = found
+        return tags
+
+    def _decode(self, runs: list[list[tuple[int, int, list[int]]]]) -> list[list[int]]:
         """Most probable tags of each run, all runs at once (Viterbi)."""
-        if not runs:
-            return []
         features, lengths = _padded(runs)
         scores = self.emit[features].sum(axis=2)
         best = scores[:, 0] + self.move[0]
@@ -169,9 +184,10 @@ def train_tagger(labelled: pd.DataFrame) -> Tagger:
     """
     runs, answers = [], []
     for text, spans in zip(labelled["text"], labelled["spans"]):
-        for run in candidate_runs(text):
-            runs.append(run)
-            answers.append([_tag_of(start, stop, spans) for start, stop, _ in run])
+        for whole in candidate_runs(text):
+            for run in (whole[i : i + EXAMPLE_WORDS] for i in range(0, len(whole), EXAMPLE_WORDS)):
+                runs.append(run)
+                answers.append([_tag_of(start, stop, spans) for start, stop, _ in run])
     emit, move = np.zeros((FEATURE_SLOTS, TAGS)), np.zeros((TAGS, TAGS))
     bars = _legal_moves()
     if not runs:

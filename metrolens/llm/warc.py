@@ -10,6 +10,7 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyarrow import fs
@@ -37,6 +38,8 @@ from pyspark.sql.types import StructType
 
 from metrolens.llm.tables import checkpointed
 
+#: Profile of a revisit whose payload was stored before.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Columns taken from named headers, in the order of the schema.
 HEADERS = {
     "record_id": "WARC-Record-ID",
@@ -95,6 +98,8 @@ def record_bytes(row: dict) -> bytes:
     page = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % row["payload_bytes"]
     block = page + payload if row["record_type"] == "response" else page
     lines = [f"{header}: {row[name]}" for name, header in HEADERS.items() if row[name] is not None]
+    if row["record_type"] == "revisit":
+        lines.append(f"WARC-Profile: {SAME_PAYLOAD}")
     lines += ["Content-Type: application/http;msgtype=response", f"Content-Length: {len(block)}"]
     return b"WARC/1.1\r\n" + "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
@@ -313,7 +318,7 @@ def archive_pages(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
     records = rows.join(revisits, "id", "left").select(
         name(F.col("id")).alias("record_id"),
         F.when(F.col("first").isNull(), "response").otherwise("revisit").alias("record_type"),
-        F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
+        F.lit(datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")).alias("date"),
         F.regexp_replace("url", r"\s", "%20").alias("target_uri"),
         name(F.col("first")).alias("refers_to"),
         label(F.unhex(F.sha1("payload"))).alias("payload_digest"),

@@ -5,6 +5,7 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from metrolens.llm import impact_search, mixture, sharding, warc
@@ -31,6 +32,21 @@ def test_search_equals_brute_force(spark):
     assert impact_search.top_k(impact_search.build_index(none, "vec_id", "x"), none, "vec_id", "x", 15).count() == 0
 
 
+
+def test_wide_vectors_take_part_in_the_search(spark):
+    random = np.random.default_rng(12)
+    vectors = [[float(x) for x in random.integers(-9, 9, 4) * scale] for scale in (1, 1, 1e3, 5e5, 1e6, 2.5e6) for _ in range(12)]
+    df = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, v array<double>").select("vec_id", impact_search.quantised(F.col("v"), 64).alias("x"))
+    found = impact_search.top_k(impact_search.build_index(df, "vec_id", "x"), df, "vec_id", "x", 5).collect()
+    whole = [[int(x * 64) for x in v] for v in vectors]
+    for q, query in enumerate(whole):
+        scores = sorted(((-sum(a * b for a, b in zip(query, v)), n) for n, v in enumerate(whole) if n != q))[:5]
+        assert [(-r["score"], r["vec_id"]) for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == q] == scores
+    huge = spark.createDataFrame([(1, [1e300]), (2, [1.0])], "vec_id long, v array<double>")
+    with pytest.raises(Exception, match="too large"):
+        huge.select(impact_search.quantised(F.col("v"), 64)).collect()
+
+
 def test_mixture_meets_its_targets(spark):
     draw = random.Random(2)
     rows = [(i, " ".join(f"w{i}x{j}" for j in range(draw.randint(0, 60))), draw.choice(["a", "b", "b", "b", "b", "c", None]), 0) for i in range(400)]

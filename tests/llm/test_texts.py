@@ -85,6 +85,20 @@ def test_section_tokens_add_up(spark):
         assert sum(r["n_tokens"] for r in own) == own[0]["doc_tokens"]
 
 
+def test_long_white_space_gives_the_same_tokens():
+    encoding, unsplit, _ = token_attribution._encoding(tokenizer_file("byte_bpe_50k.tiktoken"))
+    for space in (" " * 6000, "\n" * 6000, " \n\t" * 3000, "\u3000" * 5000 + "\x1c"):
+        for text in (space, f"a{space}b", f"{space}1{space}", f"a b {space}\n.{space} c"):
+            assert token_attribution.encode(text, encoding, unsplit) == encoding.encode_ordinary(text)
+
+
+def test_a_million_spaces_do_not_stop_a_count(spark):
+    texts = ["a" + " " * 1_000_000 + "b", "\n" * 100_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = token_attribution.section_tokens(docs, tokenizer_file("byte_bpe_50k.tiktoken"), separator="\n\n").collect()
+    assert sum(len(t) for t in texts) == sum(r["end"] - r["start"] for r in rows)
+
+
 def test_tokens_over_a_boundary_follow_the_rule():
     tokens, sections = np.array([2, 7, 8]), np.array([3, 6, 8])
     assert token_attribution.attribute_tokens(tokens, sections, "start").tolist() == [2, 0, 1]
@@ -95,7 +109,7 @@ def test_tokens_over_a_boundary_follow_the_rule():
 PERSONAL = [
     "write to ann.lee@mail.example.com, or bob@host", "a@b@c.d.e@f.g", "from 10.0.0.255 and 10.0.0.256 and 1.2.3.4.5.6.7.8",
     "card 4111 1111 1111 1111 or 4111-1111-1111-1112", "call +1 (443) 555-0193 now", "+1 2", None, "", "é +44 20 7946 0958.",
-    "x" * 50000 + "@" + "y" * 50000, "1" * 50000,
+    "x" * 50000 + "@" + "y" * 50000, "1" * 50000, "1.1.1." + "0" * 5000,
 ]
 PATTERNS = [
     r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]",
@@ -134,3 +148,13 @@ def test_tagger_adds_numbers_without_country_code(spark):
         assert set(filter(None, row["base_spans"].split(","))) <= set(row["spans"].split(","))
     assert found[len(PERSONAL)]["spans"] == "phone:10:24" and found[len(PERSONAL)]["n_phone"] == 0
     assert found[len(PERSONAL) + 1]["spans"] == ""
+
+
+def test_long_lists_of_numbers_are_tagged_whole():
+    """A random field of made-up weights, under which each word's tag depends on all before it."""
+    draw = np.random.default_rng(3)
+    tagger = personal_data.Tagger(draw.normal(size=(personal_data.FEATURE_SLOTS, personal_data.TAGS)), 3 * draw.normal(size=(personal_data.TAGS,) * 2))
+    runs = [next(personal_data.candidate_runs(" ".join(str(n * 7919) for n in range(count)))) for count in (200, 3, 70_000, 1)]
+    assert [len(r) for r in runs] == [200, 3, 70_000, 1]
+    for run, tags in zip(runs, tagger.best_tags(runs)):
+        assert tags == tagger.best_tags([run])[0] and len(tags) == len(run)
