@@ -17,32 +17,39 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RULES = ("start", "largest")
 #: White space of this length is taken out before a text is split: the pattern would run out of stack on it.
-LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{5000,}")
+LONG_SPACE_CHARS = 5000
+LONG_SPACE = re.compile(rf"[^\S\x1c-\x1f]{{{LONG_SPACE_CHARS},}}")
 
 
-@lru_cache(maxsize=2)
-def _encoding(path: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding, np.ndarray]:
-    """The encoding of a rank file, one that never splits a text, and the number of bytes of each token."""
+@lru_cache(maxsize=1)
+def _ranks(path: str) -> dict[bytes, int]:
     with open(path, "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+
+
+@lru_cache(maxsize=2)
+def _encoding(path: str, pattern: str = SPLIT_PATTERN) -> tuple[tiktoken.Encoding, np.ndarray]:
+    """The encoding of a rank file for texts split by ``pattern``, and the number of bytes of each of its tokens."""
+    ranks = _ranks(path)
     lengths = np.zeros(max(ranks.values()) + 1, np.int64)
     for token, rank in ranks.items():
         lengths[rank] = len(token)
-    made = [tiktoken.Encoding("ranks", pat_str=p, mergeable_ranks=ranks, special_tokens={}) for p in (SPLIT_PATTERN, "(?s:.+)")]
-    return *made, lengths
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}), lengths
 
 
-def encode(text: str, encoding: tiktoken.Encoding, unsplit: tiktoken.Encoding) -> list[int]:
+def encode(text: str, path: str) -> list[int]:
     """Token ids of a whole text, however long its white space is.
 
     White space before a word is one piece but for its last character, which
     goes with the word; at the end of the text it is one piece. Long white
     space is merged as such a piece on its own.
     """
+    encoding, _ = _encoding(path)
     tokens, done = [], 0
-    for space in LONG_SPACE.finditer(text):
+    for space in LONG_SPACE.finditer(text) if len(text) >= LONG_SPACE_CHARS else ():
         end = space.end() - (space.end() < len(text))
-        tokens += encoding.encode_ordinary(text[done : space.start()]) + unsplit.encode_ordinary(text[space.start() : end])
+        piece = _encoding(path, "(?s:.+)")[0].encode_ordinary(text[space.start() : end])
+        tokens += encoding.encode_ordinary(text[done : space.start()]) + piece
         done = end
     return tokens + encoding.encode_ordinary(text[done:])
 
@@ -83,14 +90,14 @@ def section_tokens(
         raise ValueError("separator must not be empty")
 
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encodings = _encoding(ranks)
+        _, lengths = _encoding(ranks)
         for batch in batches:
-            yield pd.Series([_sections(t or "", *encodings) for t in batch], dtype=object)
+            yield pd.Series([_sections(t or "", lengths) for t in batch], dtype=object)
 
-    def _sections(text: str, encoding: tiktoken.Encoding, unsplit: tiktoken.Encoding, lengths: np.ndarray) -> list[dict]:
+    def _sections(text: str, lengths: np.ndarray) -> list[dict]:
         parts = text.split(separator)
         parts = [p + separator for p in parts[:-1]] + ([parts[-1]] if parts[-1] or len(parts) == 1 else [])
-        token_ends = np.cumsum(lengths[encode(text, encoding, unsplit)])
+        token_ends = np.cumsum(lengths[encode(text, ranks)])
         counts = attribute_tokens(token_ends, np.cumsum([len(p.encode()) for p in parts]), rule)
         ends = np.cumsum([len(p) for p in parts]).tolist()
         return [

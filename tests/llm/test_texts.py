@@ -86,10 +86,11 @@ def test_section_tokens_add_up(spark):
 
 
 def test_long_white_space_gives_the_same_tokens():
-    encoding, unsplit, _ = token_attribution._encoding(tokenizer_file("byte_bpe_50k.tiktoken"))
+    path = tokenizer_file("byte_bpe_50k.tiktoken")
+    encoding, _ = token_attribution._encoding(path)
     for space in (" " * 6000, "\n" * 6000, " \n\t" * 3000, "\u3000" * 5000 + "\x1c"):
         for text in (space, f"a{space}b", f"{space}1{space}", f"a b {space}\n.{space} c"):
-            assert token_attribution.encode(text, encoding, unsplit) == encoding.encode_ordinary(text)
+            assert token_attribution.encode(text, path) == encoding.encode_ordinary(text)
 
 
 def test_a_million_spaces_do_not_stop_a_count(spark):
