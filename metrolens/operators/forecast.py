@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,7 +42,7 @@ def state_mean_predictor(df: DataFrame) -> DataFrame:
     return df.withColumn("prediction", F.col("trips_ma_7d"))
 
 
-def step_features(state: DataFrame, day: int) -> DataFrame:
+def step_features(state: DataFrame, day: int | Column) -> DataFrame:
     """Model features of forecast step ``day`` (1-based) from each series' buffer ``_buf``."""
     date = F.date_add(F.col("last_date"), day)
     s, c = cyclic_hour("pickup_hour")
@@ -109,6 +109,31 @@ def recursive_forecast(
     )
 
 
+def mean_forecast(state: DataFrame, horizon: int = 30) -> DataFrame:
+    """What ``recursive_forecast`` gives for ``state_mean_predictor``, in one pass over the series.
+
+    Such a forecast depends on the series' values alone, so a fold appends all
+    days to them and each step reads its own stretch.
+    """
+    length = F.size("state")
+
+    def append_mean(values: Column, _: Column) -> Column:
+        last = F.slice(values, F.size(values) - length + 1, length)
+        mean = F.aggregate(last, F.lit(0.0), lambda acc, v: acc + v) / length
+        return F.concat(values, F.array(F.greatest(mean, F.lit(0.0))))
+
+    days = F.sequence(F.lit(1), F.lit(horizon))
+    values = F.aggregate(days, F.col("state").cast("array<double>"), append_mean)
+    folded = state.select(*SERIES, "last_date", length.alias("_length"), values.alias("_values"))
+    # Explode in a step of its own: the fold then runs once per series, not once per day.
+    steps = folded.select("*", F.explode(days).alias("_day"))
+    steps = steps.withColumn("_buf", F.slice("_values", F.col("_day"), F.col("_length")))
+    found = step_features(steps, F.col("_day")).withColumn("predicted_trips_count", F.element_at("_values", F.col("_length") + F.col("_day")))
+    return found.select(
+        "PU_borough", "PU_zone", F.col("pickup_hour").alias("predict_for_hour"), *[F.col(name).cast(t).alias(name) for name, t in STEP_FIELDS]
+    )
+
+
 def stamp_run(preds: DataFrame, model_name: str, run_ts) -> DataFrame:
     """Add one ``prediction_run_ts`` (naive UTC) and a ``model_name`` to every row of a run."""
     return preds.withColumns(

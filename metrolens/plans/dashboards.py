@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from metrolens.operators import analytics, series
-from metrolens.plans.etl import HOURLY_FACT_SQL, TRAINING_MART_SQL, hourly_fact, training_mart
+from metrolens.plans.etl import HOURLY_FACT_SQL, TRAINING_MART_SQL, current_fact, current_training_mart
 
 REVENUE_SLICE = {"start": "2024-02-01", "end": "2024-04-30", "boroughs": ("Northbank", "Eastmoor"), "weekend": (0, 1)}
 DEMAND_WINDOW = {"start": "2024-05-01", "end": "2024-06-30"}
@@ -20,70 +20,70 @@ SERIES_SLICE = {"start": "2024-04-15", "end": "2024-06-15", "borough": "Eastmoor
 
 def slice_fact(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     """Revenue dashboard slice of the fact mart."""
-    return analytics.slice_fact(hourly_fact(spark, data_dir), **{**REVENUE_SLICE, **params})
+    return analytics.slice_fact(current_fact(spark, data_dir), **{**REVENUE_SLICE, **params})
 
 
 def revenue_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.revenue_kpis(hourly_fact(spark, data_dir))
+    return analytics.revenue_kpis(current_fact(spark, data_dir))
 
 
 def trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.trips_by_hour(hourly_fact(spark, data_dir))
+    return analytics.trips_by_hour(current_fact(spark, data_dir))
 
 
 def revenue_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.revenue_by_borough(hourly_fact(spark, data_dir))
+    return analytics.revenue_by_borough(current_fact(spark, data_dir))
 
 
 def top_zones_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return analytics.top_zones_by_revenue(hourly_fact(spark, data_dir), k)
+    return analytics.top_zones_by_revenue(current_fact(spark, data_dir), k)
 
 
 def demand_kpis(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return analytics.demand_kpis(training_mart(spark, data_dir), **{**DEMAND_WINDOW, **params})
+    return analytics.demand_kpis(current_training_mart(spark, data_dir), **{**DEMAND_WINDOW, **params})
 
 
 def daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.daily_demand(training_mart(spark, data_dir))
+    return analytics.daily_demand(current_training_mart(spark, data_dir))
 
 
 def weekday_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.weekday_demand(training_mart(spark, data_dir))
+    return analytics.weekday_demand(current_training_mart(spark, data_dir))
 
 
 def demand_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.demand_heatmap(training_mart(spark, data_dir))
+    return analytics.demand_heatmap(current_training_mart(spark, data_dir))
 
 
 def filter_domains(spark: SparkSession, data_dir: str, borough: str = "Kelvale") -> DataFrame:
-    return analytics.filter_domains(training_mart(spark, data_dir), borough)
+    return analytics.filter_domains(current_training_mart(spark, data_dir), borough)
 
 
 def trailing_days(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
-    return series.trailing_days(training_mart(spark, data_dir), days)
+    return series.trailing_days(current_training_mart(spark, data_dir), days)
 
 
 def holdout_split(spark: SparkSession, data_dir: str, val_days: int = 7) -> DataFrame:
-    marked = series.holdout_split(training_mart(spark, data_dir), val_days)
+    marked = series.holdout_split(current_training_mart(spark, data_dir), val_days)
     return marked.select("PU_borough", "PU_zone", "pickup_hour", "pickup_date", "trips_count", "is_validation")
 
 
 def slice_series(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     """Forecast dashboard history slice of the training mart."""
     p = {**SERIES_SLICE, **params}
-    return analytics.slice_series(training_mart(spark, data_dir), **p)
+    return analytics.slice_series(current_training_mart(spark, data_dir), **p)
 
 
 def series_state(spark: SparkSession, data_dir: str, n: int = 7) -> DataFrame:
-    return series.series_state(training_mart(spark, data_dir), n)
+    return series.series_state(current_training_mart(spark, data_dir), n)
 
 
 def forecast_coverage(spark: SparkSession, data_dir: str, min_history: int = 7) -> DataFrame:
-    return series.forecast_coverage(training_mart(spark, data_dir), min_history)
+    return series.forecast_coverage(current_training_mart(spark, data_dir), min_history)
 
 
 def time_series_folds(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    folds = series.time_series_folds(training_mart(spark, data_dir), k)
+    folds = series.time_series_folds(current_training_mart(spark, data_dir), k)
     return folds.select("fold", "PU_borough", "PU_zone", "pickup_hour", "pickup_date", "position", "role")
 
 

@@ -12,10 +12,13 @@ named ``trips`` and ``zones`` (DuckDB dialect); the tests compare the two.
 from __future__ import annotations
 
 import hashlib
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from metrolens import __version__
 from metrolens.operators import marts, trips as trip_ops
 from metrolens.session import work_root
 from metrolens.sources import tables
@@ -92,6 +95,41 @@ def refresh_training_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.store(training_mart(spark, data_dir), f"{store_folder(spark, 'training', data_dir)}/ml_trips_hourly")
 
 
+def _version_of(spark: SparkSession, *paths: str) -> int:
+    """A number that changes with any file at ``paths``; files are listed, not opened."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return found.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
+def _current_mart(spark: SparkSession, data_dir: str, name: str, build: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+    """The stored mart ``name`` while it covers the present trip and zone files; built and stored first if not.
+
+    Each version has a folder of its own, noted once it is complete, so a
+    stopped build is never read.
+    """
+    store = f"{store_folder(spark, 'reports', data_dir)}/{__version__}/{name}"
+    version = _version_of(spark, tables.table_path(data_dir, "trips"), tables.table_path(data_dir, "zones"))
+    noted = None
+    if tables.exists(spark, f"{store}/notes"):
+        noted = spark.read.parquet(f"{store}/notes").where(F.col("version") == version).agg(F.max("folder")).first()[0]
+    if noted is None:
+        noted = f"version-{uuid.uuid4().hex}"
+        build(spark, data_dir).write.parquet(f"{store}/{noted}")
+        note = spark.createDataFrame([(version, noted)], "version long, folder string")
+        note.coalesce(1).write.mode("append").parquet(f"{store}/notes")
+    return spark.read.parquet(f"{store}/{noted}")
+
+
+def current_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly fact mart from storage, built anew only after a trip or zone file came, changed or went."""
+    return _current_mart(spark, data_dir, "fact_trips_agg", hourly_fact)
+
+
+def current_training_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training mart from storage, kept like ``current_fact`` and built from it."""
+    return _current_mart(spark, data_dir, "ml_trips_hourly", lambda *of: marts.build_training_mart(current_fact(*of)))
+
+
 def run_daily_etl(spark: SparkSession, trips: DataFrame, zones: DataFrame, store: str) -> DataFrame:
     """Rebuild and store features, fact and training mart in order.
 

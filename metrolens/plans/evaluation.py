@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metrolens.operators import evaluation as ev
 from metrolens.operators.analytics import slice_series
-from metrolens.plans.etl import HOURLY_FACT_SQL, TRAINING_MART_SQL, hourly_fact, store_folder, training_mart
+from metrolens.plans.etl import HOURLY_FACT_SQL, TRAINING_MART_SQL, current_fact, current_training_mart, store_folder
 from metrolens.session import fresh_path
 from metrolens.sources import schemas, tables
 
@@ -32,12 +32,12 @@ def latest_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of the latest run's forecasts with actual hourly trips, with residuals."""
-    return ev.match_forecasts(hourly_fact(spark, data_dir), latest_forecast_run(spark, data_dir))
+    return ev.match_forecasts(current_fact(spark, data_dir), latest_forecast_run(spark, data_dir))
 
 
 def all_run_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs from every stored run."""
-    return ev.match_forecasts(hourly_fact(spark, data_dir), load_forecasts(spark, data_dir))
+    return ev.match_forecasts(current_fact(spark, data_dir), load_forecasts(spark, data_dir))
 
 
 def error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def forecast_summary(spark: SparkSession, data_dir: str, **params) -> DataFrame:
 
 def actual_vs_forecast(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     p = {**CHART_FILTER, **params}
-    hist = slice_series(training_mart(spark, data_dir), p["start"], p["end"], p["borough"], None, p["hour"])
+    hist = slice_series(current_training_mart(spark, data_dir), p["start"], p["end"], p["borough"], None, p["hour"])
     preds = ev.filter_forecasts(load_forecasts(spark, data_dir), p["borough"], None, p["hour"])
     return ev.actual_vs_forecast(hist, preds)
 
@@ -103,7 +103,7 @@ def evaluate_latest_run(spark: SparkSession, forecasts: DataFrame, actuals: Data
 def refresh_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the latest stored forecast run; returns the pairs as stored."""
     store = store_folder(spark, "forecast-errors", data_dir)
-    actuals = tables.store(hourly_fact(spark, data_dir), f"{store}/fact_trips_agg")
+    actuals = tables.store(current_fact(spark, data_dir), f"{store}/fact_trips_agg")
     report = evaluate_latest_run(spark, load_forecasts(spark, data_dir), actuals, store)
     return spark.read.parquet(report["path"])
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from metrolens.operators import forecast as fc
-from metrolens.operators import training
+from metrolens.operators import series, training
 from metrolens.plans import forecasting as plan
 from metrolens.plans.etl import training_mart
 from tests.compare import assert_same_rows
@@ -25,6 +25,13 @@ def test_state_mean_recursion(spark):
     assert out[1].trips_lag_1d == pytest.approx(4.0) and out[1].trips_lag_7d == 2.0
 
 
+def test_mean_forecast_equals_the_recursion(spark, sf0001):
+    state = series.series_state(training_mart(spark, sf0001))
+    recursive = fc.recursive_forecast(state, fc.state_mean_predictor, 30)
+    assert assert_same_rows(fc.mean_forecast(state, 30), recursive.toPandas()) > 0
+    assert fc.mean_forecast(state, 30).schema.simpleString() == recursive.schema.simpleString()
+
+
 def test_negative_predictions_clamp_and_feed_back(spark):
     state = spark.createDataFrame([("B", "Z", 0, dt.date(2024, 1, 31), [3.0] * 7)], STATE_SCHEMA)
     out = fc.recursive_forecast(state, lambda df: df.withColumn("prediction", F.lit(-1.0)), horizon=2)
