@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metrolens.llm.tables import SPACES, checkpointed
+from metrolens.llm.tables import SPACES, checkpointed, unused
 
 
 def text_digest(text: F.Column) -> F.Column:
@@ -86,8 +86,9 @@ class DigestIndex:
 
     def keep_new(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", batch: str | None = None) -> DataFrame:
         """Add a batch and return only its rows that stay, with all their columns."""
-        kept = self.add(docs, id_col, text_col, batch).where("kept").select(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_digest"))
-        digested = docs.withColumn("_text_sha256", text_digest(F.col(text_col)))
-        same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_text_sha256") == F.col("_digest"))
+        own, kept_id, kept_digest = unused(docs, "_text_sha256", "_id", "_digest")
+        kept = self.add(docs, id_col, text_col, batch).where("kept").select(F.col(id_col).alias(kept_id), F.col("text_sha256").alias(kept_digest))
+        digested = docs.withColumn(own, text_digest(F.col(text_col)))
+        same = F.col(id_col).eqNullSafe(F.col(kept_id)) & (F.col(own) == F.col(kept_digest))
         # Rows that repeat both the id and the text of a kept row are all matched; one of them is enough.
-        return digested.join(kept, same, "left_semi").dropDuplicates([id_col, "_text_sha256"]).drop("_text_sha256")
+        return digested.join(kept, same, "left_semi").dropDuplicates([id_col, own]).drop(own)

@@ -10,6 +10,8 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from metrolens.llm.tables import unused
+
 UNDETERMINED = "und"
 #: Bytes of training text in a language's dictionary.
 DICTIONARY_BYTES = 100_000
@@ -90,12 +92,13 @@ def identify_language(
     predict = F.pandas_udf(classify, "lang string, score double, accepted boolean")
     taken = {"lang_pred", "score", "accepted"}
     rest = [c for c in docs.columns if c.lower() not in taken]
-    marked = docs.select(*(F.col(f"`{c}`") for c in rest), predict(F.col(text_col)).alias("_language"))
+    (found,) = unused(docs, "_language")
+    marked = docs.select(*(F.col(f"`{c}`") for c in rest), predict(F.col(text_col)).alias(found))
     return marked.select(
         *(F.col(f"`{c}`") for c in rest),
-        F.col("_language.lang").alias("lang_pred"),
-        F.col("_language.score").alias("score"),
-        F.col("_language.accepted").alias("accepted"),
+        F.col(f"{found}.lang").alias("lang_pred"),
+        F.col(f"{found}.score").alias("score"),
+        F.col(f"{found}.accepted").alias("accepted"),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metrolens.llm.tables import checkpointed, running_start, word_count
+from metrolens.llm.tables import checkpointed, running_start, unused, word_count
 
 BLOCK_WORDS = 1024
 WEIGHTS = (1, 2, 3)
@@ -162,8 +162,9 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``id_col`` and the text must tell rows apart.
     """
     _, mix = mix_sources(docs, id_col, text_col, **options)
-    copies = mix.groupBy("id", "text_hash", "repeat").agg(F.min("slot").alias("_slot"), F.max("end_word").alias("_words"))
-    copies = copies.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), "_slot", "_words")
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(F.col(text_col)) == F.col("_hash"))
-    taken = docs.join(copies, same).where(F.col("_words") * 2 >= word_count(F.col(text_col)))
-    return taken.orderBy("_slot", "_id").select(*(F.col(f"`{c}`") for c in docs.columns))
+    copies = mix.groupBy("id", "text_hash", "repeat").agg(F.min("slot").alias("slot"), F.max("end_word").alias("words"))
+    number, text_hash, slot, words = unused(docs, "_id", "_hash", "_slot", "_words")
+    copies = copies.select("id", "text_hash", "slot", "words").toDF(number, text_hash, slot, words)
+    same = F.col(id_col).eqNullSafe(F.col(number)) & (F.xxhash64(F.col(text_col)) == F.col(text_hash))
+    taken = docs.join(copies, same).where(F.col(words) * 2 >= word_count(F.col(text_col)))
+    return taken.orderBy(slot, number).select(*(F.col(f"`{c}`") for c in docs.columns))

@@ -12,6 +12,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metrolens.llm.tables import unused
+
 KINDS = ("email", "ip", "card", "phone")
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -340,5 +342,6 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, text_col: str = "text")
     names = ["base_spans", "spans", *(f"n_{kind}" for kind in KINDS)]
     schema = "base_spans string, spans string, " + ", ".join(f"n_{kind} long" for kind in KINDS)
     rest = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in names]
-    marked = docs.select(*rest, F.pandas_udf(find, schema)(F.col(text_col)).alias("_found"))
-    return marked.select(*rest, *(F.col(f"_found.{name}").alias(name) for name in names))
+    (found,) = unused(docs, "_found")
+    marked = docs.select(*rest, F.pandas_udf(find, schema)(F.col(text_col)).alias(found))
+    return marked.select(*rest, *(F.col(f"{found}.{name}").alias(name) for name in names))

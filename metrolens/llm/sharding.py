@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from metrolens.llm.tables import unused
+
 #: Text bytes of a bucket; a task holds one bucket in memory.
 BUCKET_BYTES = 32 << 20
 SHUFFLE_SEED = 17
@@ -41,19 +43,20 @@ def write_shuffled_shards(
     total, size = rest.agg(F.count("*"), F.coalesce(F.sum(F.octet_length(text_col)), F.lit(0))).first()
     buckets = max(1, math.ceil(size / bucket_bytes))
     bucket = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(buckets)).cast("int")
-    counts = rest.groupBy(bucket.alias("_bucket")).agg(F.count("*").alias("_rows"))
-    starts = counts.select("_bucket", (F.sum("_rows").over(Window.orderBy("_bucket")) - F.col("_rows")).alias("_start"))
-    scattered = rest.withColumn("_bucket", bucket).join(starts, "_bucket")
+    place_of, start_of = unused(rest, "_bucket", "_start")
+    counts = rest.groupBy(bucket.alias(place_of)).agg(F.count("*").alias("rows"))
+    starts = counts.select(place_of, (F.sum("rows").over(Window.orderBy(place_of)) - F.col("rows")).alias(start_of))
+    scattered = rest.withColumn(place_of, bucket).join(starts, place_of)
     schema = T.StructType([*rest.schema.fields, T.StructField("shard", T.IntegerType()), T.StructField("slot", T.LongType())])
 
     def shuffle(bucket: pa.Table) -> pa.Table:
-        number, start = bucket["_bucket"][0].as_py(), bucket["_start"][0].as_py()
-        ordered = bucket.drop_columns(["_bucket", "_start"]).sort_by([(id_col, "ascending"), (text_col, "ascending")])
+        number, start = bucket[place_of][0].as_py(), bucket[start_of][0].as_py()
+        ordered = bucket.drop_columns([place_of, start_of]).sort_by([(id_col, "ascending"), (text_col, "ascending")])
         ordered = ordered.take(pa.array(np.random.default_rng((seed, number)).permutation(len(ordered))))
         place = start + np.arange(len(ordered))
         shard = place * shards // total
         return ordered.append_column("shard", pa.array(shard, pa.int32())).append_column("slot", pa.array(place + shard * total // -shards))
 
-    shuffled = scattered.groupBy("_bucket").applyInArrow(shuffle, schema)
+    shuffled = scattered.groupBy(place_of).applyInArrow(shuffle, schema)
     shuffled.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
     return docs.sparkSession.read.schema(schema).parquet(path)

@@ -50,8 +50,21 @@ def running_start(df: DataFrame, group: list[str], slice_col: str, order: list[s
     return joined.withColumn(name, F.col("_carried") + F.coalesce(F.sum(size).over(inside), F.lit(0))).drop("_carried")
 
 
+def unused(df: DataFrame, *names: str) -> list[str]:
+    """The names, each with as many underscores before it as it takes to differ from all columns of ``df``."""
+    present = {c.lower() for c in df.columns}
+    free = []
+    for name in names:
+        while name.lower() in present:
+            name = f"_{name}"
+        present.add(name.lower())
+        free.append(name)
+    return free
+
+
 def chosen_rows(docs: DataFrame, chosen: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Rows of ``docs`` that ``chosen`` names by ``id`` and ``text_hash``; a null id matches a null id."""
-    named = chosen.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"))
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_hash"))
+    named_id, named_hash = unused(docs, "_id", "_hash")
+    named = chosen.select(F.col("id").alias(named_id), F.col("text_hash").alias(named_hash))
+    same = F.col(id_col).eqNullSafe(F.col(named_id)) & (F.xxhash64(text_col) == F.col(named_hash))
     return docs.join(named, same, "left_semi")
