@@ -2,21 +2,23 @@
 
 A frame's boxes and poses may arrive in different micro-batches, and a late
 pose can change the outcome of a box validated earlier. Every step of the
-batch job works within one frame, so each micro-batch:
-
-1. lands its raw rows (boxes and poses in one table) under
-   ``(video_bucket, batch_id)``; a replayed batch overwrites its own
-   partitions, so no row is stored twice;
-2. finds the frames it touched and reads back every landed row of those
-   frames only (the bucket column prunes the scan);
-3. reruns the batch chain (threshold, suppression, person boxes, pose
-   check) on those frames;
-4. adds the new results of the touched frames to the store, where the newest
-   ones of a frame count.
+batch job works within one frame, so the stream keeps each frame's rows as
+Spark's aggregation state. Each micro-batch:
+
+1. adds its rows to the state of their frames, which hands on every frame it
+   touched with all rows so far; earlier input is never read again;
+2. runs the batch chain (threshold, suppression, person boxes, pose check) on
+   those frames;
+3. adds their new results to the store, where the newest ones of a frame
+   count.
 
 The result store keeps every classified person box with its outcome;
 ``read_kept`` returns the kept ones, the same rows as the batch
 ``validate_with_pose``.
+
+Rows of any age count, so frames stay in the state for good. For long-running
+streams let the session keep state on disk: set
+``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB provider.
 """
 
 from __future__ import annotations
@@ -37,7 +39,6 @@ from metrolens.streaming.store import add_batch, read_store
 KEYPOINTS = T.ArrayType(
     T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType()), T.StructField("conf", T.DoubleType())])
 )
-BUCKET = "video_bucket"
 
 
 @dataclass(frozen=True)
@@ -54,12 +55,8 @@ class DetectionParams:
     min_kpts: int = 2
 
 
-def video_bucket(buckets: int):
-    return F.pmod(F.xxhash64(F.col("video_id")), F.lit(buckets)).cast("int")
-
-
-def arrivals(boxes: DataFrame, poses: DataFrame, buckets: int) -> DataFrame:
-    """Boxes and poses as one row stream tagged by ``kind`` and video bucket."""
+def arrivals(boxes: DataFrame, poses: DataFrame) -> DataFrame:
+    """Boxes and poses as one row stream tagged by ``kind``."""
     boxes = conform(boxes, schemas.BOX_COLUMNS)
     poses = conform(poses, schemas.POSE_COLUMNS)
     box_rows = boxes.select(
@@ -70,11 +67,20 @@ def arrivals(boxes: DataFrame, poses: DataFrame, buckets: int) -> DataFrame:
         F.lit("pose").alias("kind"), "video_id", "frame_idx", F.col("pose_idx").alias("idx"), "cls",
         "x1", "y1", "x2", "y2", "conf", F.col("keypoints").cast(KEYPOINTS).alias("keypoints"),
     )
-    return box_rows.unionByName(pose_rows).withColumn(BUCKET, video_bucket(buckets))
+    return box_rows.unionByName(pose_rows)
+
+
+def gather_frames(rows: DataFrame) -> DataFrame:
+    """One row per frame with all its boxes and poses in ``detections``.
+
+    On a stream in update mode, a micro-batch gives the frames that it touched.
+    """
+    held = [c for c in rows.columns if c not in det.FRAME_KEY]
+    return rows.groupBy(*det.FRAME_KEY).agg(F.collect_list(F.struct(*held)).alias("detections"))
 
 
 def classify_frames(rows: DataFrame, params: DetectionParams) -> DataFrame:
-    """The batch chain over landed rows: every person box with its validation outcome."""
+    """The batch chain over the rows of whole frames: every person box with its validation outcome."""
     boxes = rows.filter(F.col("kind") == "box").select(
         "video_id", "frame_idx", F.col("idx").alias("box_idx"), "cls", "x1", "y1", "x2", "y2", "conf"
     )
@@ -91,33 +97,21 @@ def results_path(store: str) -> str:
     return f"{store}/person_boxes"
 
 
-def received_path(store: str) -> str:
-    return f"{store}/_received"
-
+def store_touched_frames(store: str, params: DetectionParams):
+    """The ``foreachBatch`` function: rerun the chain on the frames handed on, and store their results."""
 
-def revalidate_touched_frames(store: str, params: DetectionParams, buckets: int):
-    """The ``foreachBatch`` function: land the batch, rerun its frames, store their results."""
+    def add(frames: DataFrame, batch_id: int) -> None:
+        # Boxes, poses and keys are taken from the frames; without this the state would be updated for each.
+        frames.persist()
+        try:
+            classified = classify_frames(frames.select(*det.FRAME_KEY, F.inline("detections")), params)
+            # A frame left without boxes gets a row without an outcome, which replaces its earlier ones.
+            results = frames.select(*det.FRAME_KEY).join(classified, det.FRAME_KEY, "left")
+            add_batch(results, results_path(store), batch_id)
+        finally:
+            frames.unpersist()
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        received = received_path(store)
-        (
-            batch.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET, "batch_id")
-            .parquet(received)
-        )
-        landed = spark.read.parquet(received)
-        touched = landed.filter(F.col("batch_id") == batch_id).select(BUCKET, *det.FRAME_KEY).distinct()
-        if touched.isEmpty():
-            return
-        rows = landed.join(touched, [BUCKET, *det.FRAME_KEY], "left_semi")
-        classified = classify_frames(rows, params)
-        # A frame left without boxes gets a row without an outcome, which replaces its earlier ones.
-        add_batch(touched.select(*det.FRAME_KEY).join(classified, det.FRAME_KEY, "left"), results_path(store), batch_id)
-
-    return merge
+    return add
 
 
 def start_person_boxes_stream(
@@ -126,7 +120,6 @@ def start_person_boxes_stream(
     poses_source: str,
     store: str,
     checkpoint: str | None = None,
-    buckets: int = 64,
     params: DetectionParams = DetectionParams(),
     available_now: bool = True,
     processing_time: str | None = None,
@@ -134,19 +127,14 @@ def start_person_boxes_stream(
     boxes_schema=None,
     poses_schema=None,
 ) -> StreamingQuery:
-    """Start the stream over box and pose files; returns the running query.
-
-    ``buckets`` fixes how video ids spread over storage partitions and must
-    stay the same for the life of ``store``.
-    """
+    """Start the stream over box and pose files; returns the running query."""
     stream = arrivals(
         file_stream(spark, boxes_source, boxes_schema, max_files_per_trigger),
         file_stream(spark, poses_source, poses_schema, max_files_per_trigger),
-        buckets,
     )
     writer = (
-        stream.writeStream.outputMode("append")
-        .foreachBatch(revalidate_touched_frames(store, params, buckets))
+        gather_frames(stream).writeStream.outputMode("update")
+        .foreachBatch(store_touched_frames(store, params))
         .option("checkpointLocation", checkpoint or f"{store}/_checkpoint")
     )
     if processing_time is not None:

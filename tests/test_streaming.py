@@ -98,13 +98,13 @@ def test_person_box_stream_with_split_frames(spark, request, which):
         _land(boxes.filter(box_part == i), f"{landing}/boxes", i)
         _land(poses.filter(pose_part == 2 - i), f"{landing}/poses", i)
     box_stream.start_person_boxes_stream(
-        spark, f"{landing}/boxes/*", f"{landing}/poses/*", store, buckets=4,
+        spark, f"{landing}/boxes/*", f"{landing}/poses/*", store,
         max_files_per_trigger=1, boxes_schema=boxes.schema, poses_schema=poses.schema,
     ).awaitTermination()
     _land(boxes.filter(box_part == 2), f"{landing}/boxes", 2)
     _land(poses.filter(pose_part == 0), f"{landing}/poses", 2)
     box_stream.start_person_boxes_stream(
-        spark, f"{landing}/boxes/*", f"{landing}/poses/*", store, buckets=4,
+        spark, f"{landing}/boxes/*", f"{landing}/poses/*", store,
         boxes_schema=boxes.schema, poses_schema=poses.schema,
     ).awaitTermination()
 
@@ -113,25 +113,40 @@ def test_person_box_stream_with_split_frames(spark, request, which):
     assert kept.groupBy(*det.FRAME_KEY, "box_idx").count().filter("count > 1").count() == 0
 
 
-def test_late_pose_changes_an_earlier_outcome(spark):
-    work = tempfile.mkdtemp(prefix="box-late-")
-    store = f"{work}/store"
-    merge = box_stream.revalidate_touched_frames(store, box_stream.DetectionParams(), buckets=2)
-    box_schema = "video_id bigint, frame_idx bigint, box_idx int, cls int, x1 double, y1 double, x2 double, y2 double, conf double"
-    pose_schema = box_schema.replace("box_idx", "pose_idx") + ", keypoints array<struct<x:double,y:double,conf:double>>"
-    weak_box = spark.createDataFrame([(1, 0, 0, 0, 10.0, 10.0, 50.0, 90.0, 0.4)], box_schema)
-    no_poses = spark.createDataFrame([], pose_schema)
-    merge(box_stream.arrivals(weak_box, no_poses, 2), 0)
-    assert [r.outcome for r in box_stream.read_classified(spark, store).collect()] == ["no_pose"]
+BOX_FIELDS = "video_id bigint, frame_idx bigint, box_idx int, cls int, x1 double, y1 double, x2 double, y2 double, conf double"
+POSE_FIELDS = BOX_FIELDS.replace("box_idx", "pose_idx") + ", keypoints array<struct<x:double,y:double,conf:double>>"
+
+
+def test_late_pose_changes_an_earlier_outcome(spark, tmp_path):
+    store = f"{tmp_path}/store"
+    boxes, poses = f"{tmp_path}/boxes", f"{tmp_path}/poses"
+
+    def outcomes() -> dict:
+        box_stream.start_person_boxes_stream(spark, f"{boxes}/*", f"{poses}/*", store).awaitTermination()
+        return {r.frame_idx: r.outcome for r in box_stream.read_classified(spark, store).collect()}
+
+    weak_box = (10.0, 10.0, 50.0, 90.0, 0.4)
+    _land(spark.createDataFrame([(1, 0, 0, 0, *weak_box), (1, 1, 0, 0, *weak_box)], BOX_FIELDS), boxes, 0)
+    _land(spark.createDataFrame([], POSE_FIELDS), poses, 0)
+    assert outcomes() == {0: "no_pose", 1: "no_pose"}
 
     # A pose far from the box arrives later: the weak box is now dropped for low overlap.
-    far_pose = spark.createDataFrame(
-        [(1, 0, 0, 0, 200.0, 200.0, 260.0, 300.0, 0.9, [(210.0, 210.0, 0.9)] * 17)], pose_schema
-    )
-    no_boxes = spark.createDataFrame([], box_schema)
-    merge(box_stream.arrivals(no_boxes, far_pose, 2), 1)
-    assert [r.outcome for r in box_stream.read_classified(spark, store).collect()] == ["low_iou"]
-    assert box_stream.read_kept(spark, store).count() == 0
+    far_pose = (1, 0, 0, 0, 200.0, 200.0, 260.0, 300.0, 0.9, [(210.0, 210.0, 0.9)] * 17)
+    _land(spark.createDataFrame([far_pose], POSE_FIELDS), poses, 1)
+    assert outcomes() == {0: "low_iou", 1: "no_pose"}
+    assert [r.frame_idx for r in box_stream.read_kept(spark, store).collect()] == [1]
+    # Only the frame that the pose touched was validated again.
+    newest = spark.read.parquet(f"{box_stream.results_path(store)}/batches").where("batch_id = 1")
+    assert [r.frame_idx for r in newest.collect()] == [0]
+
+
+def test_replayed_box_batch_counts_once(spark, sf0001, tmp_path):
+    boxes, poses = (spark.read.parquet(f"{sf0001}/{name}.parquet") for name in ("boxes", "poses"))
+    add = box_stream.store_touched_frames(str(tmp_path), box_stream.DetectionParams())
+    frames = box_stream.gather_frames(box_stream.arrivals(boxes, poses))
+    add(frames, 0)
+    add(frames, 0)
+    _same(box_stream.read_kept(spark, str(tmp_path)), detection.validate_with_pose(spark, sf0001))
 
 
 def test_frame_that_loses_its_boxes_shows_none(spark, tmp_path):
