@@ -6,12 +6,14 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from ipaddress import AddressValueError, IPv6Address
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metrolens.llm.labelled_texts import labelled_table
 from metrolens.llm.tables import unused
 
 KINDS = ("email", "ip", "card", "phone")
@@ -22,13 +24,9 @@ CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 HINT = re.compile(r"[0-9@]")
 
-#: Documents with personal data from which the tagger learns, picked by hash.
-TRAINING_DOCS = 400
-#: Longer texts are passed over in training; spans are found in texts of any length.
-TRAINING_TEXT_CHARS = 20_000
 #: Tags: outside, then first and further word of each kind.
 TAGS = 1 + 2 * len(KINDS)
-FEATURES = 5
+FEATURES = 6
 FEATURE_SLOTS = 1 << 13
 TRAINING_STEPS = 150
 SHRINKAGE = 1e-3
@@ -85,12 +83,21 @@ def shape(word: str) -> str:
     return re.sub(r"\d", "0", letters)[:20]
 
 
+def _is_long_address(word: str) -> bool:
+    """Whether a word is an IP address of version 6."""
+    try:
+        return 2 <= word.count(":") <= 8 and IPv6Address(word) is not None
+    except AddressValueError:
+        return False
+
+
 def _checked(word: str) -> str:
-    """What the numbers in a word are good for."""
+    """Whether a word is an IP address, a card number or has the signs of an e-mail address."""
     digits = "".join(c for c in word if c.isascii() and c.isdigit())
     parts = word.strip(".,;:()").split(".")
     octets = len(parts) == 4 and all(p.isascii() and p.isdigit() and len(p) <= 3 and int(p) <= 255 for p in parts)
-    return f"{min(len(digits), 20)}{octets}{12 <= len(digits) <= 19 and passes_luhn(digits)}{'@' in word and '.' in word}"
+    octets = octets or _is_long_address(word.strip(".,;()"))
+    return f"{octets}{12 <= len(digits) <= 19 and passes_luhn(digits)}{'@' in word and '.' in word}"
 
 
 def candidate_runs(text: str) -> Iterator[list[tuple[int, int, list[int]]]]:
@@ -113,7 +120,7 @@ def candidate_runs(text: str) -> Iterator[list[tuple[int, int, list[int]]]]:
             run = []
         before, after = text[max(0, start - 30) : start].split(), text[stop : stop + 30].split()
         word = text[start:stop]
-        named = ("w" + shape(word), "c" + _checked(word), "p" + shape(before[-1] if before else ""), "n" + shape(after[0] if after else ""), "f" + word[0])
+        named = ("w" + shape(word), "c" + _checked(word), f"d{sum(map(str.isdigit, word[:60]))}", "p" + shape(before[-1] if before else ""), "n" + shape(after[0] if after else ""), "f" + word[0])
         run.append((start, stop, [zlib.crc32(f.encode("utf-8", "replace")) % FEATURE_SLOTS for f in named]))
         end, match = stop, HINT.search(text, stop)
     if run:
@@ -249,43 +256,9 @@ def _slopes(features: np.ndarray, live: np.ndarray, right: np.ndarray, emit: np.
     return emit_slope, move_slope
 
 
-def training_texts(text: str) -> Iterator[tuple[str, list[Span]]]:
-    """Labelled snippets of a text: every run of candidate words, and variants of what the patterns find.
-
-    A phone number without its country code is still one; a card number with a
-    wrong check digit or an address with a part over 255 is none.
-    """
-    for run in candidate_runs(text):
-        snippet = text[max(0, run[0][0] - 40) : run[-1][1] + 40]
-        yield snippet, pattern_spans(snippet)
-    for start, kind, end in pattern_spans(text):
-        context, value, tail = text[max(0, start - 40) : start], text[start:end], text[end : end + 40]
-        local = value.partition(" ")[2]
-        if kind == 3 and sum(c.isdigit() for c in local) >= 7:
-            yield context + local + tail, [(len(context), kind, len(context) + len(local))]
-        elif kind == 2:
-            yield context + value[:-1] + str((int(value[-1]) + 5) % 10) + tail, []
-        elif kind == 1:
-            yield context + "999." + value.partition(".")[2] + tail, []
-
-
-def learn_from(docs: DataFrame, text_col: str = "text") -> Tagger:
-    """Train a tagger on at most ``TRAINING_DOCS`` texts with a digit or an at sign, labelled by the patterns.
-
-    The texts of smallest hash are taken, whatever the size of the table, of
-    those with at most ``TRAINING_TEXT_CHARS`` characters.
-    """
-    hinted = docs.where((F.length(text_col) <= TRAINING_TEXT_CHARS) & F.col(text_col).rlike("[0-9@]")).select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("hash"))
-    hashes = hinted.select("hash").distinct().orderBy("hash").limit(TRAINING_DOCS)
-
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            pairs = [(t, [list(s) for s in spans]) for text in batch["text"] for t, spans in training_texts(text)]
-            yield pd.DataFrame(pairs, columns=["text", "spans"])
-
-    picked = hinted.join(hashes, "hash").dropDuplicates(["hash"]).select("text")
-    labelled = picked.mapInPandas(label, "text string, spans array<array<int>>").toPandas()
-    return train_tagger(labelled.sort_values("text", ignore_index=True))
+def trained_tagger() -> Tagger:
+    """The tagger as learnt from the texts labelled by hand."""
+    return train_tagger(labelled_table(KINDS))
 
 
 def tagged_spans(texts: list[str], known: list[list[Span]], tagger: Tagger) -> list[list[Span]]:

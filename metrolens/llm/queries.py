@@ -87,7 +87,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record of every page in newly written web archives, equal pages stored once."""
     path = fresh_path(spark, "archives")
     warc.archive_pages(_table(spark, data_dir, "pages"), path)
-    page = lambda name: F.regexp_extract(name, r"(-?\d+)>$", 1).cast("long")
+    page = lambda name: F.regexp_extract(name, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
     records = spark.read.format("warc").load(path).where(F.col("record_type").isin("response", "revisit"))
     return records.select(
         page("record_id").alias("page_id"),
@@ -115,7 +115,7 @@ def line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts, places, and a digest of what the fixed patterns find."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    found = personal_data.find_personal_data(docs, personal_data.learn_from(docs))
+    found = personal_data.find_personal_data(docs, personal_data.trained_tagger())
     counts = [f"n_{kind}" for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2("base_spans", 256).alias("base_sha256"), "spans")
 

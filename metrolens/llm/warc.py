@@ -278,6 +278,13 @@ class WarcWriter(DataSourceArrowWriter):
 class WarcSource(DataSource):
     """Web archives in a folder. Reading without the ``payload`` column skips all payloads."""
 
+    #: Start of every path without a scheme; empty for the local disk.
+    default_store = ""
+
+    def _place(self) -> str:
+        path = self.options["path"]
+        return self.default_store + path if path.startswith("/") else path
+
     @classmethod
     def name(cls) -> str:
         return "warc"
@@ -286,15 +293,24 @@ class WarcSource(DataSource):
         return SCHEMA
 
     def reader(self, schema: StructType) -> WarcReader:
-        return WarcReader(self.options["path"], schema)
+        return WarcReader(self._place(), schema)
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
-        return WarcWriter(self.options["path"])
+        return WarcWriter(self._place())
 
 
 def register(spark: SparkSession) -> None:
-    """Make the ``warc`` format known to a session and let it take filters."""
-    spark.dataSource.register(WarcSource)
+    """Make the ``warc`` format known to a session and let it take filters.
+
+    As in Spark's own formats, a path without a scheme lies in the cluster's
+    default file system.
+    """
+    default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///")
+
+    class ClusterWarcSource(WarcSource):
+        default_store = "" if default.startswith("file:") else default.rstrip("/")
+
+    spark.dataSource.register(ClusterWarcSource)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
 
 
@@ -303,25 +319,28 @@ def archive_pages(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
 
     Of pages with the same payload of at least ``revisit_bytes`` bytes the one
     with the largest id is written whole; the others become revisits of it.
-    The payload is the page in UTF-8, null being empty. Ids must differ; rows
-    without an id are left out, as a record can't be named without one.
+    The payload is the page in UTF-8, null being empty. A record is named by
+    its page's id, so rows that share an id share a name. A page without an id
+    gets a random name; it becomes a revisit only of a page that has an id.
     """
     register(pages.sparkSession)
-    rows = pages.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.encode(F.coalesce(html_col, F.lit("")), "UTF-8").alias("payload")
-    )
-    digests = checkpointed(rows.select("id", F.unhex(F.sha1("payload")).alias("sha1"), F.octet_length("payload").cast("long").alias("size")))
+    payload = F.encode(F.coalesce(html_col, F.lit("")), "UTF-8")
+    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload"), F.unhex(F.sha1(payload)).alias("sha1"))
+    digests = checkpointed(rows.select("id", "sha1", F.octet_length("payload").cast("long").alias("size")))
     firsts = digests.where(F.col("size") >= revisit_bytes).groupBy("sha1").agg(F.max("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    revisits = digests.join(checkpointed(firsts), "sha1").where("id != first and size >= " + str(revisit_bytes)).select("id", "first")
+    repeats = digests.join(checkpointed(firsts), "sha1").where("first is not null and not id <=> first")
+    # Joined by id and payload: a payload alone may be that of a third of all pages.
+    revisits = repeats.select(F.col("id").alias("repeat_id"), F.col("sha1").alias("repeat_sha1"), "first").distinct()
+    repeated = F.col("id").eqNullSafe(F.col("repeat_id")) & (F.col("sha1") == F.col("repeat_sha1"))
     label = F.pandas_udf(lambda digests: digests.map(digest_label), "string")
     name = lambda column: F.concat(F.lit("<urn:page:"), column.cast("string"), F.lit(">"))
-    records = rows.join(revisits, "id", "left").select(
-        name(F.col("id")).alias("record_id"),
+    records = rows.join(revisits, repeated, "left").select(
+        F.coalesce(name(F.col("id")), F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">"))).alias("record_id"),
         F.when(F.col("first").isNull(), "response").otherwise("revisit").alias("record_type"),
         F.lit(datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")).alias("date"),
         F.regexp_replace("url", r"\s", "%20").alias("target_uri"),
         name(F.col("first")).alias("refers_to"),
-        label(F.unhex(F.sha1("payload"))).alias("payload_digest"),
+        label("sha1").alias("payload_digest"),
         F.octet_length("payload").cast("long").alias("payload_bytes"),
         F.when(F.col("first").isNull(), F.col("payload")).alias("payload"),
     )

@@ -17,7 +17,7 @@ def test_helper_names_do_not_clash(spark):
         simhash.drop_near_duplicates(docs),
         mixture.mixed_documents(docs),
         language.identify_language(docs, language.learn_dictionaries(docs)),
-        personal_data.find_personal_data(docs, personal_data.learn_from(docs)),
+        personal_data.find_personal_data(docs, personal_data.trained_tagger()),
         sharding.write_shuffled_shards(docs, fresh_path(spark, "test-shards"), 2),
     ]
     for found in kept:

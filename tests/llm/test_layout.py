@@ -114,6 +114,27 @@ def test_archives_round_trip(spark):
     assert records.where("payload_bytes > 1000").count() == 1
 
 
+def test_archives_keep_pages_without_or_with_repeated_ids(spark):
+    pages = [(None, "u", "same"), (None, "u", "same"), (5, "u", "same"), (4, "u", "same"), (None, "u", "alone"), (None, "u", "twice"), (None, "u", "twice")]
+    pages += [(5, "u", "other"), (4, "u", "unlike"), (4, "u", "same")]
+    path = fresh_path(spark, "test-archives")
+    warc.archive_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
+    rows = spark.read.format("warc").load(path).collect()
+    assert len(rows) == len(pages)
+    assert {r["refers_to"] for r in rows if r["record_type"] == "revisit"} == {"<urn:page:5>"}
+    assert sorted(r["payload"].decode() for r in rows if r["record_type"] == "response") == ["alone", "other", "same", "twice", "twice", "unlike"]
+    assert len({r["record_id"] for r in rows}) == 7
+
+
+def test_plain_paths_lie_in_the_default_file_system():
+    class OnCluster(warc.WarcSource):
+        default_store = "hdfs://cluster"
+
+    place = lambda source, path: source({"path": path})._place()
+    assert place(OnCluster, "/crawl") == "hdfs://cluster/crawl" and place(OnCluster, "s3://b/crawl") == "s3://b/crawl"
+    assert place(warc.WarcSource, "/crawl") == "/crawl"
+
+
 def test_archives_of_an_empty_table(spark):
     path = fresh_path(spark, "test-archives")
     warc.archive_pages(spark.createDataFrame([], "page_id long, url string, html string"), path)

@@ -9,6 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from metrolens.llm import bpe, language, personal_data, token_attribution
+from metrolens.llm.labelled_texts import LABELLED_TEXTS, labelled_table
 
 ENGLISH = "the house stands near the river and the children walk there with their father every morning"
 GERMAN = "das haus steht nahe dem fluss und die kinder gehen dort jeden morgen mit ihrem vater spazieren"
@@ -134,13 +135,50 @@ def test_patterns_equal_plain_matching():
         assert personal_data.pattern_spans(text or "") == sorted(expected)
 
 
+# Texts in the manner of those that the tagger learns from, but not among them.
+HELD_OUT = """
+Phone <phone (619) 555-0155> for tickets.
+Ring the school at <phone 302-555-0139> tomorrow.
+His number was <phone 555-0118> back then.
+Zahnarzt: <phone 089 5550 4412>, bitte anrufen
+Hotel am See, <phone 0761/5550128> oder per Post
+Vous pouvez faire le <phone 04 55 50 73 21> demain.
+El taller es <phone 934 550 177> desde enero.
+The Leeds desk has <phone 0113 496 0777> as its line.
+Mail <email søren@ærø.example> about the boat.
+Frag <email björn@höhle.example> nach dem Schlüssel.
+Demandez à <email anaïs@château.example>, elle sait
+Traffic by <ip 2001:db8:77::3> looks odd.
+Block <ip 2001:db8:1:2:3:4:5:6> at once.
+Bill <card 6011.0000.0000.0004> for the room.
+Use <card 5105/1051/0510/5100> next time.
+He saved <card 4012_8888_8888_1881> on his disk.
+Version 4.1. came out in 2019.
+The tower is 324 metres high.
+On 2023-11-02 it rained.
+Invoice 8830021177345521 is open.
+Bus 12 comes at 7:55 or 8:10 today.
+Between 1914-1918 the mill stood still.
+They paid 1,250 for 40 lamps.
+Am 03.10.1990 um 20:00 war Feier.
+secret "a94a8fe5ccb19ba61c4c0873d391e987982fbbd3" leaked
+""".strip().splitlines()
+
+
+def test_tagger_finds_what_held_out_texts_hold():
+    table = labelled_table(personal_data.KINDS, HELD_OUT)
+    assert not set(HELD_OUT) & set(LABELLED_TEXTS)
+    texts = table["text"].tolist()
+    base = [personal_data.pattern_spans(t) for t in texts]
+    added = personal_data.tagged_spans(texts, base, personal_data.trained_tagger())
+    found = {(i, *span) for i, spans in enumerate(base) for span in [*spans, *added[i]]}
+    wanted = {(i, *span) for i, spans in enumerate(table["spans"]) for span in spans}
+    assert len(wanted & found) >= 0.9 * len(wanted) and not found - wanted
+    assert sum(map(len, base)) < 0.1 * len(wanted)
+
+
 def test_tagger_adds_numbers_without_country_code(spark):
-    draw = random.Random(8)
-    lines = []
-    for i in range(150):
-        words = mixed_words(ENGLISH, 8, i)
-        lines += [f"{words} +1 ({draw.randint(200, 999)}) 555-{draw.randint(1000, 9999)} {words}", f"{words} {draw.randint(1, 99999)} {words} user{i}@mail.example.com {words}"]
-    tagger = personal_data.learn_from(spark.createDataFrame([(t,) for t in lines], "text string"))
+    tagger = personal_data.trained_tagger()
     texts = [*PERSONAL, "the river (443) 555-0193 near the house", "the river 1234 near the house"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r["doc_id"]: r for r in personal_data.find_personal_data(docs, tagger).collect()}
