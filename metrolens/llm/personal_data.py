@@ -97,7 +97,8 @@ def _checked(word: str) -> str:
     parts = word.strip(".,;:()").split(".")
     octets = len(parts) == 4 and all(p.isascii() and p.isdigit() and len(p) <= 3 and int(p) <= 255 for p in parts)
     octets = octets or _is_long_address(word.strip(".,;()"))
-    return f"{octets}{12 <= len(digits) <= 19 and passes_luhn(digits)}{'@' in word and '.' in word}"
+    card = 12 <= len(digits) <= 19 and passes_luhn(digits) and not any(map(str.isalpha, word))
+    return f"{octets}{card}{'@' in word and '.' in word}"
 
 
 def candidate_runs(text: str) -> Iterator[list[tuple[int, int, list[int]]]]:
