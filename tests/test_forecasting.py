@@ -192,3 +192,26 @@ def test_stopped_save_leaves_the_earlier_model(spark, trained, tmp_path):
     assert not training.model_exists(spark, path)
     training.save_model(model, path)
     assert training.model_exists(spark, path) and len(training.load_model(path).stages) == len(model.stages)
+
+
+def _partitions_of_fits(monkeypatch) -> list[int]:
+    """Notes how many partitions each fit gets."""
+    seen, fit = [], training.fit_model
+
+    def noted(rows, *args, **kwargs):
+        seen.append(rows.rdd.getNumPartitions())
+        return fit(rows, *args, **kwargs)
+
+    monkeypatch.setattr(training, "fit_model", noted)
+    return seen
+
+
+def test_folds_are_fitted_in_partitions_by_their_size(trained, monkeypatch):
+    hist, _, _, _ = trained
+    small = training.BoostParams(iterations=2, depth=2)
+    seen = _partitions_of_fits(monkeypatch)
+    training.cross_validate(hist.repartition(64), small, k=2)
+    assert seen == [1, 1]
+    monkeypatch.setattr(training, "SLICE_ROWS", 500)
+    training.cross_validate(hist, small, k=2)
+    assert min(seen[2:]) > 1
