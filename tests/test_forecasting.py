@@ -215,3 +215,22 @@ def test_folds_are_fitted_in_partitions_by_their_size(trained, monkeypatch):
     monkeypatch.setattr(training, "SLICE_ROWS", 500)
     training.cross_validate(hist, small, k=2)
     assert min(seen[2:]) > 1
+
+
+def test_rows_to_fit_leave_the_plan_behind_them(trained):
+    hist, _, _, _ = trained
+    rows = training.in_slices(hist.groupBy(*hist.columns).count())
+    assert rows.count() == hist.count()
+    lineage = rows.rdd.toDebugString().decode()
+    rows.unpersist()
+    assert "Shuffled" not in lineage and "Checkpoint" in lineage
+
+
+def test_tuning_scores_every_trial_and_marks_the_best(trained, monkeypatch):
+    hist, _, _, _ = trained
+    draw = training.trial_params
+    monkeypatch.setattr(training, "trial_params", lambda t: draw(t, iterations=2))
+    _, results = training.tune_model(hist, n_trials=3, k=2)
+    assert [(r["trial"], r["learning_rate"]) for r in results] == [(t.trial, t.learning_rate) for t in training.draw_trials(3)]
+    best = min(results, key=lambda r: (r["mean_rmse"], r["trial"]))
+    assert [r["trial"] for r in results if r["best"]] == [best["trial"]]
