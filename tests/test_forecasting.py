@@ -217,6 +217,13 @@ def test_folds_are_fitted_in_partitions_by_their_size(trained, monkeypatch):
     assert min(seen[2:]) > 1
 
 
+def test_training_window_is_fitted_in_partitions_by_its_size(trained, monkeypatch):
+    hist, _, _, _ = trained
+    seen = _partitions_of_fits(monkeypatch)
+    training.train_model(hist.repartition(64), training.BoostParams(iterations=2, depth=2))
+    assert seen == [1]
+
+
 def test_rows_to_fit_leave_the_plan_behind_them(trained):
     hist, _, _, _ = trained
     rows = training.in_slices(hist.groupBy(*hist.columns).count())
