@@ -224,6 +224,19 @@ def test_training_window_is_fitted_in_partitions_by_its_size(trained, monkeypatc
     assert seen == [1]
 
 
+def test_a_fit_of_its_own_takes_smaller_partitions(spark, monkeypatch):
+    rows = spark.range(120_000).select(
+        F.lit("B").alias("PU_borough"),
+        F.concat(F.lit("Z"), F.col("id") % 50).alias("PU_zone"),
+        F.date_add(F.lit(dt.date(2024, 1, 1)), (F.col("id") % 60).cast("int")).alias("pickup_date"),
+        *(F.col("id").cast("double").alias(c) for c in training.NUMERIC_FEATURES),
+        F.col("id").alias("trips_count"),
+    )
+    seen = _partitions_of_fits(monkeypatch)
+    training.train_model(rows, training.BoostParams(iterations=1, depth=1))
+    assert seen == [3]
+
+
 def test_rows_to_fit_leave_the_plan_behind_them(trained):
     hist, _, _, _ = trained
     rows = training.in_slices(hist.groupBy(*hist.columns).count())
