Join location-hour figures to raw trips in trip_features

Symptom: trip_features moved 812 MB between tasks for 0.07 GB of trips, half of it to join the location-hour figures.
Evidence: The join came after zone names, calendar and flags, so every trip crossed it with all derived columns (417 MB written by that stage).
Fix: The figures are joined to the raw columns of kept trips, which are described afterwards; the shuffle by date before writing is as it was.
Effect: at 1 GB of input CPU 1164 -> 1376 s, shuffle 7.46 -> 5.08 GB, spill 0.00 -> 0.00 GB, read 2.33 -> 2.32 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6516 -> 5037 s, shuffle 43.77 -> 29.56 GB, spill 0.00 -> 0.00 GB, read 12.96 -> 12.93 GB, longest task 45 -> 30 s, peak JVM execution memory of a task 436 -> 336 MB; with hot keys, at 1 GB of input CPU 1286 -> 1059 s, shuffle 7.32 -> 5.02 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 2.31 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -1,8 +1,8 @@
 """Trip cleaning and enrichment: the daily features job, step by step.
 
-Order matters and follows the scheduled job: optional sample, drop reversed
-trips, duration and speed, range filters, zone names, calendar, airport
-flags, location-hour statistics, cyclic hour.
+Order matters and follows the scheduled job: optional sample, location-hour
+statistics, drop reversed trips, duration and speed, range filters, zone names,
+calendar, airport flags, cyclic hour.
 """
 
 from __future__ import annotations
@@ -124,14 +124,14 @@ def add_airport_flags(df: DataFrame) -> DataFrame:
     )
 
 
-def add_location_hour_stats(df: DataFrame) -> DataFrame:
-    """Per (PULocationID, pickup_date, pickup_hour): pickups and mean speed and duration on every trip.
+def add_location_hour_stats(trips: DataFrame, described: DataFrame) -> DataFrame:
+    """Per PULocationID, pickup date and hour: pickups and mean speed and duration of ``described`` trips, on every trip.
 
-    The figures are aggregated per task first and joined back, so a busy
-    zone's trips never meet in one task. Trips without a location id are a
+    The figures are aggregated per task first and joined to ``trips``, so a
+    busy zone's trips never meet in one task. Trips without a location id are a
     group of their own.
     """
-    stats = df.groupBy(
+    stats = described.groupBy(
         F.col("PULocationID").alias("_zone"), F.col("pickup_date").alias("_date"), F.col("pickup_hour").alias("_hour")
     ).agg(
         F.count(F.lit(1)).alias("loc_hourly_pickups"),
@@ -140,10 +140,10 @@ def add_location_hour_stats(df: DataFrame) -> DataFrame:
     )
     same = (
         F.col("PULocationID").eqNullSafe(F.col("_zone"))
-        & (F.col("pickup_date") == F.col("_date"))
-        & (F.col("pickup_hour") == F.col("_hour"))
+        & (F.to_date("tpep_pickup_datetime") == F.col("_date"))
+        & (F.hour("tpep_pickup_datetime") == F.col("_hour"))
     )
-    return df.join(stats, same, "left").drop("_zone", "_date", "_hour")
+    return trips.join(stats, same, "left").drop("_zone", "_date", "_hour")
 
 
 FEATURE_COLUMNS = [
@@ -188,11 +188,14 @@ def build_trip_features(
 ) -> DataFrame:
     """Clean and enrich raw trips: one row per kept trip, raw columns first, then the derived ones.
 
-    Sampling needs trips read with their positions.
+    Sampling needs trips read with their positions. Trips get their location-hour
+    figures first and are described afterwards, so that the join of the figures
+    moves raw columns only.
     """
     if sample_fraction is not None:
         trips = sample_trips(trips, sample_fraction, seed)
     trips = require_columns(trips, TRIP_REQUIRED)
     raw_cols = [c for c in trips.columns if c not in FEATURE_COLUMNS]
-    df = add_cyclic_hour(add_location_hour_stats(describe_trips(trips, zones, bounds)))
+    counted = add_location_hour_stats(trips, describe_trips(trips, zones, bounds))
+    df = add_cyclic_hour(describe_trips(counted, zones, bounds))
     return df.select(*raw_cols, *FEATURE_COLUMNS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import duckdb
 import pytest
 
 from metrolens.plans import etl
@@ -19,6 +20,42 @@ def test_marts_match_sql(spark, request, which):
     assert n_feat > n_fact > n_mart > 0
 
 
+def plan_nodes(plan):
+    yield plan
+    for i in range(plan.children().size()):
+        yield from plan_nodes(plan.children().apply(i))
+
+
+def test_location_hour_figures_join_raw_columns_of_kept_trips(spark, sf0001):
+    plan = etl.trip_features(spark, sf0001)._jdf.queryExecution().optimizedPlan()
+    join = next(n for n in plan_nodes(plan) if n.nodeName() == "Join" and "_hour" in n.condition().toString())
+    moved = {join.left().output().apply(i).name() for i in range(join.left().output().size())}
+    assert moved <= set(etl.load_trips(spark, sf0001).columns)
+    assert any(n.nodeName() == "Filter" and "total_amount" in n.condition().toString() for n in plan_nodes(join.left()))
+
+
+def test_features_of_repeated_zones_and_missing_locations(spark, sf0001, tmp_path):
+    """Made-up faults: one zone is listed twice, and some trips have no pickup or no dropoff location."""
+    from pyspark.sql import functions as F
+
+    trips, zones = etl.load_trips(spark, sf0001), etl.load_zones(spark, sf0001)
+    busiest = trips.groupBy("PULocationID").count().orderBy(F.desc("count")).first()[0]
+    faulty = trips.withColumns(
+        {
+            "PULocationID": F.when(F.hour("tpep_pickup_datetime") != 9, F.col("PULocationID")),
+            "DOLocationID": F.when(F.hour("tpep_pickup_datetime") != 10, F.col("DOLocationID")),
+        }
+    )
+    faulty.write.parquet(f"{tmp_path}/trips.parquet")
+    zones.union(zones.where(F.col("LocationID") == busiest)).coalesce(1).write.parquet(f"{tmp_path}/zones.parquet")
+    con = duckdb.connect()
+    for name in ("trips", "zones"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tmp_path}/{name}.parquet/*.parquet')")
+    found = etl.trip_features(spark, str(tmp_path))
+    assert_same_rows(found, con.sql(etl.TRIP_FEATURES_SQL))
+    assert found.where("PULocationID is null").agg(F.max("loc_hourly_pickups")).first()[0] > 1
+
+
 def test_fact_counts_sum_to_features(spark, sf001):
     from pyspark.sql import functions as F
 
