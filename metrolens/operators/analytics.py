@@ -7,7 +7,6 @@ aggregated rows (one per borough, zone, hour or weekday), never over trips.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -95,25 +94,24 @@ def revenue_dashboard(fact: DataFrame, k: int = 10) -> DataFrame:
 
     'total' has the item 'all', also without trips; 'hour' has the hours
     present, 'borough' the named boroughs and 'zone' the ``k`` zone names of
-    largest revenue. ``avg_check`` is the plain mean over fact rows.
+    largest revenue. ``avg_check`` is the plain mean over fact rows. The fact
+    is read once for all reports.
     """
-    measures = [
+    keys = {"hour": "pickup_hour", "borough": "PU_borough", "zone": "PU_zone"}
+    rows = fact.select(*keys.values(), "trips_count", "sum_revenue", "avg_total_amount")
+    # A row of nulls adds nothing to a sum or mean, but gives 'total' its row when there are no trips.
+    blank = fact.sparkSession.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema))
+    grouped = rows.union(blank).groupingSets([[], *([key] for key in keys.values())], *keys.values()).agg(
+        F.coalesce(*(F.when(F.grouping(key) == 0, name) for name, key in keys.items()), F.lit("total")).alias("report"),
         F.coalesce(F.sum("trips_count"), F.lit(0)).alias("trips"),
         F.sum("sum_revenue").alias("revenue"),
         F.avg("avg_total_amount").alias("avg_check"),
-    ]
-
-    def report(name: str, rows: DataFrame) -> DataFrame:
-        return rows.select(F.lit(name).alias("report"), "item", "trips", "revenue", "avg_check")
-
-    def by(column: str) -> DataFrame:
-        named = fact.where(F.col(column).isNotNull())
-        return named.groupBy(F.col(column).cast("string").alias("item")).agg(*measures)
-
-    zones = by("PU_zone").orderBy(F.desc("revenue"), "item").limit(k)
-    total = fact.agg(*measures).withColumn("item", F.lit("all"))
-    parts = {"hour": by("pickup_hour"), "borough": by("PU_borough"), "zone": zones}
-    return reduce(DataFrame.union, (report(name, rows) for name, rows in parts.items()), report("total", total))
+    )
+    item = F.when(F.col("report") == "total", "all").otherwise(F.coalesce(*(F.col(key).cast("string") for key in keys.values())))
+    named = grouped.withColumn("item", item).where(F.col("item").isNotNull())
+    place = F.row_number().over(Window.partitionBy("report").orderBy(F.desc("revenue"), "item"))
+    best = named.withColumn("place", place).where((F.col("report") != "zone") | (F.col("place") <= k))
+    return best.select("report", "item", "trips", "revenue", "avg_check")
 
 
 def demand_kpis(hist: DataFrame, start: str | dt.date | None = None, end: str | dt.date | None = None) -> DataFrame:

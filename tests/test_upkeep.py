@@ -89,6 +89,30 @@ def test_dashboard_agrees_with_the_single_reports(spark, sf0001):
     assert [tuple(r) for r in nothing] == [("total", "all", 0, None, None)]
 
 
+def test_dashboard_reads_the_fact_once_and_leaves_out_null_names(spark, tmp_path):
+    """Fact rows made up for the test: two unnamed zones, one of them without a borough, and zones of equal revenue."""
+    schema = "pickup_hour int, PU_borough string, PU_zone string, trips_count long, sum_revenue double, avg_total_amount double"
+    rows = [
+        (0, "Queens", "B", 2, 10.0, 5.0),
+        (0, "Queens", "A", 1, 10.0, 10.0),
+        (5, "Queens", None, 4, 80.0, 20.0),
+        (5, None, None, 1, 7.0, None),
+        (5, "Bronx", "C", 1, 3.0, 3.0),
+    ]
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/fact")
+    dashboard = revenue_dashboard(spark.read.parquet(f"{tmp_path}/fact"), k=2)
+    assert dashboard._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+    assert sorted(map(tuple, dashboard.collect())) == [
+        ("borough", "Bronx", 1, 3.0, 3.0),
+        ("borough", "Queens", 7, 100.0, pytest.approx(35 / 3)),
+        ("hour", "0", 3, 20.0, 7.5),
+        ("hour", "5", 6, 90.0, 11.5),
+        ("total", "all", 9, 110.0, 9.5),
+        ("zone", "A", 1, 10.0, 10.0),
+        ("zone", "B", 2, 10.0, 5.0),
+    ]
+
+
 def test_ledger_opens_new_files_only(spark, sf0001, tmp_path):
     trips = etl.load_trips(spark, sf0001)
     folder, path = f"{tmp_path}/landed files", fresh_path(spark, "ledger")
